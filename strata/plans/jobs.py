@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from strata import AS_OF_DEFAULT
 from strata.plans import gold
-from strata.plans.silver import build_silver
+from strata.plans.silver import SILVER_CTES_SQL, build_silver
 from strata.schemas import LAYERS, RAW, TABLES
 from strata.sources.csv import read_raw_extract
 from strata.sources.layers import LoadLog, Warehouse, column_profile
@@ -141,3 +141,39 @@ def refresh_table(wh: Warehouse, raw: DataFrame, table: str, as_of: dt.date | No
 
     clean = clean_demographics(raw, as_of) if table == "erp_cust_az12" else CLEANSERS[table](raw)
     return wh.full_refresh(clean, "silver", table)
+
+
+def column_profile_sql(sources: dict[str, str], layouts: dict) -> str:
+    """DuckDB statement of ``column_profile`` over the given relations."""
+    parts = []
+    for table, src in sources.items():
+        for name in layouts[table].fieldNames():
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS row_count, "
+                f"count({name}) AS non_null FROM {src}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+_SILVER_SOURCES = {
+    "crm_cust_info": "s_customers",
+    "crm_prd_info": "s_products",
+    "crm_sales_details": "s_sales",
+    "erp_cust_az12": "s_demographics",
+    "erp_loc_a101": "s_locations",
+    "erp_px_cat_g1v2": "s_categories",
+}
+
+# DuckDB statements of the job outputs over the raw tables.
+RAW_COLUMN_PROFILE_SQL = column_profile_sql({t: t for t in TABLES}, RAW)
+LOAD_SILVER_SQL = SILVER_CTES_SQL + column_profile_sql(_SILVER_SOURCES, LAYERS["silver"])
+PUBLISH_GOLD_VIEWS_SQL = gold.GOLD_CTES_SQL + """
+SELECT 'dim_customer' AS view_name, count(*) AS row_count FROM dim_customer
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales
+"""
+WAREHOUSE_COUNTS_SQL = gold.GOLD_CTES_SQL + "\nUNION ALL\n".join(
+    [f"SELECT 'bronze' AS layer, '{t}' AS name, count(*) AS row_count FROM {t}" for t in TABLES]
+    + [f"SELECT 'silver', '{t}', count(*) FROM {s}" for t, s in _SILVER_SOURCES.items()]
+    + [f"SELECT 'gold', '{v}', count(*) FROM {v}" for v in gold.VIEWS]
+)

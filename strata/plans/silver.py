@@ -19,11 +19,9 @@ from strata.sources.layers import Warehouse
 from strata.sources.raw import read_raw
 
 
-def clean_customers(df: DataFrame) -> DataFrame:
-    """Latest record per customer id (a NULL create date counts as latest),
-    names trimmed of spaces, marital status and gender decoded."""
-    latest = latest_per_key(df, ["cst_id"], ["cst_create_date"], nulls_latest=True)
-    return latest.select(
+def cleanse_customer_fields(df: DataFrame) -> DataFrame:
+    """Row-wise customer rules: names trimmed of spaces, codes decoded."""
+    return df.select(
         "cst_id",
         "cst_key",
         C.trim_spaces("cst_firstname").alias("cst_firstname"),
@@ -34,6 +32,22 @@ def clean_customers(df: DataFrame) -> DataFrame:
     )
 
 
+def clean_customers(df: DataFrame) -> DataFrame:
+    """Latest record per customer id (a NULL create date counts as latest),
+    then names trimmed of spaces and marital status and gender decoded."""
+    return cleanse_customer_fields(latest_per_key(df, ["cst_id"], ["cst_create_date"], nulls_latest=True))
+
+
+def latest_cleansed_customers(df: DataFrame) -> DataFrame:
+    """Cleanse every record, then keep the latest per id.
+
+    Used where records arrive in batches or on a stream: the winner is the
+    greatest cleansed record, so it does not depend on how records were
+    grouped into batches.
+    """
+    return latest_per_key(cleanse_customer_fields(df), ["cst_id"], ["cst_create_date"], nulls_latest=True)
+
+
 # Ties on the raw start are broken on these raw columns, ascending.
 PRODUCT_TIE_BREAK = ["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]
 
@@ -236,3 +250,23 @@ SILVER_CTES_SQL = (
     "s_locations AS (" + SILVER_LOCATIONS_SQL + "),\n"
     "s_categories AS (" + SILVER_CATEGORIES_SQL + ")\n"
 )
+
+# Latest record per id chosen among cleansed records (batch and stream merges).
+LATEST_CLEANSED_CUSTOMERS_SQL = """
+SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date
+FROM (SELECT *, row_number() OVER (
+          PARTITION BY cst_id
+          ORDER BY cst_create_date IS NULL DESC, cst_create_date DESC,
+                   cst_key DESC NULLS LAST, cst_firstname DESC NULLS LAST,
+                   cst_lastname DESC NULLS LAST, cst_marital_status DESC NULLS LAST,
+                   cst_gndr DESC NULLS LAST) AS rn
+      FROM (SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname,
+                   trim(cst_lastname, ' ') AS cst_lastname,
+                   CASE upper(trim(cst_marital_status, ' ')) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single'
+                        ELSE 'N/A' END AS cst_marital_status,
+                   CASE upper(trim(cst_gndr, ' ')) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female'
+                        ELSE 'N/A' END AS cst_gndr,
+                   cst_create_date
+            FROM crm_cust_info) cleansed) ranked
+WHERE rn = 1
+"""
