@@ -30,7 +30,9 @@ def shared_root(spark: SparkSession) -> str:
     It is the cluster's ``spark.checkpoint.dir``.  Only a local session with
     no such setting gets a fresh temporary folder, which is then also set as
     its checkpoint directory; on a cluster the setting is required, because
-    a machine-local folder is invisible to the executors.
+    a machine-local folder is invisible to the executors.  (The context may
+    place its own checkpoints in a subfolder; this root is the folder itself
+    when it is configured.)
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -41,8 +43,7 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for warehouse storage")
     root = tempfile.mkdtemp(prefix="strata-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:

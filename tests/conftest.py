@@ -17,12 +17,11 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.warehouse.dir", f"{scratch}/catalog")
+        # Tests own their session, so they pick the shared folder.
+        .config("spark.checkpoint.dir", f"{scratch}/shared")
         .getOrCreate()
     )
     apply_recommended_conf(session)
-    # Tests own their session, so they may pick the shared folder.
-    session.conf.set("spark.checkpoint.dir", f"{scratch}/shared")
-    session.sparkContext.setCheckpointDir(f"{scratch}/shared/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
