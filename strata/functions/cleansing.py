@@ -81,6 +81,29 @@ def as_date(col: ColumnOrName) -> Column:
     return _c(col).cast("date")
 
 
+def _yyyymmdd_parts(src: Column) -> tuple[Column, Column, Column, Column]:
+    """Split a YYYYMMDD integer into the date it spells and a validity flag.
+
+    Pure integer arithmetic (no text parsing): the candidate is the first of
+    the month plus ``day - 1`` days, and it is a calendar date exactly when
+    its month is still the stated month.  The month passed to ``make_date``
+    is clamped to 1..12, so nothing raises while the flag is computed.
+    """
+    year = F.floor(src / 10000).cast("int")
+    month = (F.floor(src / 100) % 100).cast("int")
+    day = (src % 100).cast("int")
+    month_ok = (month >= 1) & (month <= 12)
+    first = F.make_date(year, F.when(month_ok, month).otherwise(F.lit(1)), F.lit(1))
+    candidate = F.date_add(first, day - 1)
+    valid = (src >= 10_000_000) & (src <= 99_999_999) & month_ok & (day >= 1) & (F.month(candidate) == month)
+    return candidate, valid, year, month
+
+
+def _eight_characters(src: Column) -> Column:
+    """The decimal text of the integer is 8 characters long (a sign counts)."""
+    return ((src >= 10_000_000) & (src <= 99_999_999)) | ((src >= -9_999_999) & (src <= -1_000_000))
+
+
 def int_to_date(col: ColumnOrName, on_invalid: str = "error") -> Column:
     """Parse a YYYYMMDD integer.
 
@@ -90,25 +113,19 @@ def int_to_date(col: ColumnOrName, on_invalid: str = "error") -> Column:
     (``on_invalid='null'``).
     """
     src = _c(col)
-    text = src.cast("string")
-    parsed = F.try_to_date(text, "yyyyMMdd")
-    eligible = src.isNotNull() & (src != 0) & (F.length(text) == 8)
+    candidate, valid, _, _ = _yyyymmdd_parts(src)
     if on_invalid == "null":
-        return F.when(eligible, parsed)
+        return F.when(valid, candidate)
     if on_invalid != "error":
         raise ValueError("on_invalid must be 'error' or 'null'")
-    failure = F.raise_error(F.concat(F.lit("not a calendar date: "), text))
-    return F.when(eligible, F.when(parsed.isNull(), failure.cast("date")).otherwise(parsed))
+    failure = F.raise_error(F.concat(F.lit("not a calendar date: "), src.cast("string"))).cast("date")
+    return F.when(valid, candidate).when(_eight_characters(src), failure)
 
 
 def is_calendar_yyyymmdd(col: ColumnOrName) -> Column:
     """True when the value is an 8-digit YYYYMMDD calendar date; NULL counts as False."""
-    src = _c(col)
-    text = src.cast("string")
-    return F.coalesce(
-        (src > 0) & (F.length(text) == 8) & F.try_to_date(text, "yyyyMMdd").isNotNull(),
-        F.lit(False),
-    )
+    _, valid, _, _ = _yyyymmdd_parts(_c(col))
+    return F.coalesce(valid, F.lit(False))
 
 
 def repair_amount(sales: ColumnOrName, quantity: ColumnOrName, price: ColumnOrName) -> Column:
