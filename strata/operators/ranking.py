@@ -14,7 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = None
+# Rows per bucket when the bucket count is derived from the input size.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 1024
 
 
 def _bucket_expr(key: Column, bounds: list[float]) -> Column:
@@ -34,7 +37,7 @@ def prefix_aggregate(
     how: str = "sum",
     *,
     inclusive: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Add ``out``: the sum or max of ``value`` over all rows before this one.
 
@@ -42,9 +45,12 @@ def prefix_aggregate(
     non-decreasing in that order (it only places rows in buckets).  With
     ``inclusive`` the row itself is included.  Rows with equal order values
     are still distinct rows; callers that need ties to share a result
-    aggregate them first.
+    aggregate them first.  Without ``buckets`` the count is derived from
+    the number of rows (about two million rows per bucket).
     """
     fn = {"sum": F.sum, "max": F.max}[how]
+    if buckets is None:
+        buckets = min(MAX_BUCKETS, max(1, -(-df.count() // ROWS_PER_BUCKET)))
     keyed = df.withColumn("_bk", bucket_key.cast("double"))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(keyed.stat.approxQuantile("_bk", probs, 0.001))) if buckets > 1 else []
@@ -67,7 +73,7 @@ def prefix_aggregate(
 
 
 def competition_rank(
-    df: DataFrame, col: str, out: str, *, descending: bool = False, buckets: int = DEFAULT_BUCKETS
+    df: DataFrame, col: str, out: str, *, descending: bool = False, buckets: int | None = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Add ``out``: 1 + the number of rows ordered strictly before (ties share a rank).
 

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import AS_OF_DEFAULT
-from strata.operators.joins import bounded_broadcast
 from strata.operators.ranking import competition_rank, prefix_aggregate
 from strata.plans.gold import build_view, star_from_raw
 from strata.plans.silver import SILVER_CTES_SQL, clean_customers, clean_products, clean_sales
-from strata.plans.star import STAR_CTES_SQL, sales_star, star_as_of, star_current, with_order_year
+from strata.plans.star import STAR_CTES_SQL, star_as_of, star_current, with_order_year
+from strata.session import cut_lineage
 from strata.sources.raw import read_raw
 
 
@@ -195,6 +195,8 @@ def rfm_of(fact: DataFrame, as_of: dt.date = AS_OF_DEFAULT) -> DataFrame:
             _sum0("sales").alias("monetary"),
         )
     )
+    # One row per customer, read by three rankings: materialise it once.
+    per_customer = cut_lineage(per_customer)
     ranked = competition_rank(per_customer, "recency_days", "_rr", descending=True)
     ranked = competition_rank(ranked, "frequency", "_fr")
     ranked = competition_rank(ranked, "monetary", "_mr")
@@ -333,7 +335,10 @@ def late_orders_of(orders: DataFrame, min_days: int = 7) -> DataFrame:
     digits = F.regexp_extract("order_number", r"^SO([0-9]+)$", 1)
     core = F.regexp_replace(digits, r"^0+", "")
     eligible = orders.filter(F.col("order_number").rlike(r"^SO[0-9]+$") & F.col("order_date").isNotNull())
-    keyed = eligible.withColumn("_len", F.length(core)).withColumn("_num", core)
+    # Read twice below (per number, then joined back): materialise it once.
+    keyed = cut_lineage(
+        eligible.select("order_number", "order_date", "total_sales", F.length(core).alias("_len"), core.alias("_num"))
+    )
     # Orders sharing a number are not "before" each other: reduce to one row per number.
     per_number = keyed.groupBy("_len", "_num").agg(F.max("order_date").alias("_max_date"))
     per_number = per_number.withColumn("_day", F.unix_date("_max_date"))

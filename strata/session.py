@@ -49,3 +49,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder below the shared root."""
     return f"{shared_root(spark)}/strata/{purpose}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and read it back.
+
+    Used before a result is read several times (sampling, counting, joining),
+    so the plan that produced it runs once.  The checkpoint is reliable: it
+    lives in the shared folder and survives the loss of an executor.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
