@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators.history import latest_per_key
 from strata.plans.gold import GOLD_CTES_SQL
-from strata.plans.silver import clean_products, clean_sales, cleanse_customer_fields
+from strata.plans.silver import HOT_KEY_ROWS, clean_products, clean_sales, cleanse_customer_fields
 from strata.schemas import RAW, SILVER
 from strata.sources.csv import READ_OPTIONS, _text_schema, enforce_layout
 from strata.sources.layers import Warehouse
@@ -98,7 +98,7 @@ def merge_product_versions(wh: Warehouse, batch: DataFrame, batch_id: str) -> bo
     history = f"{wh.root}/bronze/crm_prd_info_history"
     batch.select(*RAW["crm_prd_info"].fieldNames()).write.mode("overwrite").parquet(f"{history}/batch={batch_id}")
     versions = wh.spark.read.schema(RAW["crm_prd_info"]).parquet(f"{history}/batch=*")
-    path, _ = wh.stage(clean_products(versions), "silver", "crm_prd_info")
+    path, _ = wh.stage(clean_products(versions, HOT_KEY_ROWS), "silver", "crm_prd_info")
     wh.publish("silver", "crm_prd_info", path, SILVER["crm_prd_info"])
     ledger.record(batch_id, batch.count())
     return True

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from strata import AS_OF_DEFAULT
 from strata.plans import gold
-from strata.plans.silver import SILVER_CTES_SQL, build_silver
+from strata.plans.silver import HOT_KEY_ROWS, SILVER_CTES_SQL, build_silver
 from strata.schemas import LAYERS, RAW, TABLES
 from strata.sources.csv import read_raw_extract
 from strata.sources.layers import LoadLog, Warehouse, column_profile
@@ -87,7 +87,7 @@ def load_silver(
         raw = {t: wh.table("bronze", t) for t in TABLES}
     log = LoadLog()
     started = time.time()
-    paths = wh.refresh_all(build_silver(raw, as_of), "silver", log)
+    paths = wh.refresh_all(build_silver(raw, as_of, HOT_KEY_ROWS), "silver", log)
     log.add("silver", "*", started, time.time(), None)
     return {t: wh.spark.read.parquet(p) for t, p in paths.items()}, log.to_df(wh.spark)
 

@@ -172,3 +172,18 @@ def test_close_versions_has_one_open_version_per_key(spark):
     out = close_versions(df, ["k"], "s", end_col="e").collect()
     opens = [r.k for r in out if r.e is None]
     assert sorted(opens) == [0, 1, 2, 3, 4]
+
+
+def test_skew_safe_ranges_equal_the_window(spark):
+    # Invented versions: one key holds most rows, with tied and NULL starts.
+    rows = []
+    for i in range(120):
+        key = "HOT" if i % 4 else f"K{i % 7}"
+        if i % 17 == 0:
+            key = None
+        start = None if i % 23 == 0 else ts(2020 + (i % 5), 1 + (i * 7) % 12, 1)
+        rows.append((i, key, f"n{i % 3}", i % 11, "M", start, None))
+    df = spark.createDataFrame(rows, PRD)
+    plain = sorted(map(tuple, silver.clean_products(df).collect()), key=str)
+    split = sorted(map(tuple, silver.clean_products(df.repartition(5), hot_key_rows=10).collect()), key=str)
+    assert plain == split
