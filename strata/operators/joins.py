@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, *, materialize: bool = False) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
     The proof is a ``limit(max_rows + 1).count()``, which stops reading as
     soon as the bound is exceeded.  A larger side is returned unmarked and
     joins by shuffle, where adaptive execution can still split skewed keys.
+    With ``materialize`` the side is first checkpointed in the shared
+    folder, so the plan that builds it runs once for both the proof and the
+    join.
     """
+    if materialize:
+        from strata.session import cut_lineage
+
+        df = cut_lineage(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

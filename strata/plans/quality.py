@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata import AS_OF_DEFAULT
 from strata.functions import cleansing as C
+from strata.operators.joins import bounded_broadcast
 from strata.plans.gold import GOLD_CTES_SQL, star_from_raw
 from strata.plans.silver import SILVER_CTES_SQL, build_silver, clean_products, clean_sales
 from strata.schemas import RAW, TABLES
@@ -118,6 +119,10 @@ def check_key_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
     return check_unique_of(build_silver(read_all_raw(spark, source_dir), AS_OF_DEFAULT))
 
 
+# Parent keys up to which the key list is broadcast (a few bytes per key).
+KEY_BROADCAST_ROWS = 5_000_000
+
+
 def flag_references(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: the child's non-NULL key equals some parent key.
 
@@ -126,6 +131,8 @@ def flag_references(child: DataFrame, child_key: str, parent: DataFrame, parent_
     """
     keys = parent.select(F.col(parent_key).alias(f"_{flag}_k")).filter(F.col(f"_{flag}_k").isNotNull()).distinct()
     keys = keys.withColumn(f"_{flag}_hit", F.lit(True))
+    # A key list proven small is shipped to every task instead of shuffling the child.
+    keys = bounded_broadcast(keys, KEY_BROADCAST_ROWS, materialize=True)
     joined = child.join(keys, child[child_key] == F.col(f"_{flag}_k"), "left")
     return joined.withColumn(flag, F.coalesce(F.col(f"_{flag}_hit"), F.lit(False))).drop(
         f"_{flag}_k", f"_{flag}_hit"

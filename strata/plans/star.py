@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.joins import valid_version_condition
+from strata.operators.joins import bounded_broadcast, valid_version_condition
 from strata.plans.gold import GOLD_CTES_SQL, star_from_raw
 
 FACT_COLUMNS = [
@@ -19,9 +19,17 @@ PRODUCT_COLUMNS = [
     "product_id", "product_name", "product_line", "product_cost", "category", "subcategory",
 ]
 
+# Dimension rows up to which a star join ships the (pruned) dimension to
+# every task instead of shuffling the fact; about 60 bytes per row are kept.
+STAR_BROADCAST_ROWS = 1_000_000
+
 
 def sales_star(
-    fact: DataFrame, customers: DataFrame, products: DataFrame, version: str = "current"
+    fact: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    version: str = "current",
+    broadcast_rows: int | None = STAR_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join each sale to its customer and to one version of its product.
 
@@ -30,6 +38,10 @@ def sales_star(
     joins are left joins, so every sale survives; a repeated dimension key
     multiplies rows.  The product join is an equi-join on the key with the
     date range as an extra condition, so it stays a hash or sort-merge join.
+
+    A dimension proven to hold at most ``broadcast_rows`` rows is broadcast,
+    so the fact is not shuffled for it; a larger one is joined by shuffle,
+    where adaptive execution splits the partitions of hot keys.
     """
     cust = customers.select(F.col("customer_id").alias("_c_id"), *CUSTOMER_COLUMNS)
     prod = products.select(
@@ -47,6 +59,9 @@ def sales_star(
         )
     else:
         raise ValueError("version must be 'current' or 'as_of'")
+    if broadcast_rows is not None:
+        cust = bounded_broadcast(cust, broadcast_rows, materialize=True)
+        prod = bounded_broadcast(prod, broadcast_rows, materialize=True)
     joined = fact.join(cust, F.col("customer_id") == F.col("_c_id"), "left").join(prod, cond, "left")
     return joined.select(*FACT_COLUMNS, *CUSTOMER_COLUMNS, *PRODUCT_COLUMNS)
 
