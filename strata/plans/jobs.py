@@ -177,3 +177,19 @@ WAREHOUSE_COUNTS_SQL = gold.GOLD_CTES_SQL + "\nUNION ALL\n".join(
     + [f"SELECT 'silver', '{t}', count(*) FROM {s}" for t, s in _SILVER_SOURCES.items()]
     + [f"SELECT 'gold', '{v}', count(*) FROM {v}" for v in gold.VIEWS]
 )
+
+
+def ingest(wh: Warehouse, table: str, path: str, *, multi_line: bool = False) -> DataFrame:
+    """Load one CSV extract into its raw table (typed read, then full refresh)."""
+    return wh.full_refresh(read_raw_extract(wh.spark, path, table, multi_line=multi_line), "bronze", table)
+
+
+def load_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows written per cleansed table by a silver load, without the clock columns."""
+    _, log = load_silver(Warehouse.for_session(spark), read_all_raw(spark, source_dir))
+    return log.filter("table_name <> '*'").select("layer", "table_name", "row_count")
+
+
+LOAD_LOG_SQL = SILVER_CTES_SQL + "\nUNION ALL\n".join(
+    f"SELECT 'silver' AS layer, '{t}' AS table_name, count(*) AS row_count FROM {s}" for t, s in _SILVER_SOURCES.items()
+)
