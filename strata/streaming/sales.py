@@ -109,14 +109,24 @@ class DailyTotalsWriter:
             F.sum("quantity").alias("b_quantity"),
             F.count(F.lit(1)).alias("b_lines"),
         )
-        pairs = lines.filter(F.col("order_number").isNotNull()).select("order_date", "order_number").distinct()
+        pairs = (
+            lines.filter(F.col("order_number").isNotNull())
+            .select("order_date", "order_number")
+            .distinct()
+            .withColumn("month", F.trunc("order_date", "month"))
+        )
         prev_epoch = self._latest_epoch(spark, below=epoch_id)
         if prev_epoch is not None:
+            # Pairs are stored by order month: read only the months this batch touches.
+            months = [r.month for r in pairs.select("month").distinct().collect()]  # bounded by the calendar
+            wanted = F.col("month").isin([m for m in months if m is not None])
+            if None in months:
+                wanted = wanted | F.col("month").isNull()
             seen = (
-                spark.read.schema("order_date date, order_number string, epoch bigint")
+                spark.read.schema("order_date date, order_number string, month date, epoch bigint")
                 .parquet(f"{self.root}/pairs")
-                .filter(F.col("epoch") <= prev_epoch)
-                .drop("epoch")
+                .filter(wanted & (F.col("epoch") <= prev_epoch))
+                .select("order_date", "order_number")
             )
             new_pairs = pairs.join(
                 seen,
@@ -125,8 +135,18 @@ class DailyTotalsWriter:
             )
         else:
             new_pairs = pairs
-        new_pairs.write.mode("overwrite").parquet(f"{self.root}/pairs/epoch={epoch_id}")
-        new_pairs = spark.read.parquet(f"{self.root}/pairs/epoch={epoch_id}")
+        (
+            new_pairs.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month", "epoch")
+            .parquet(f"{self.root}/pairs")
+        )
+        new_pairs = (
+            spark.read.schema("order_date date, order_number string, month date, epoch bigint")
+            .parquet(f"{self.root}/pairs")
+            .filter(F.col("epoch") == epoch_id)
+        )
         new_orders = new_pairs.groupBy("order_date").agg(F.count(F.lit(1)).alias("b_orders"))
         batch_totals = partial.join(new_orders, partial["order_date"].eqNullSafe(new_orders["order_date"]), "left").select(
             partial["order_date"], "b_sales", "b_quantity", "b_lines", F.coalesce("b_orders", F.lit(0)).alias("b_orders")

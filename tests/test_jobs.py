@@ -144,3 +144,24 @@ def test_validate_reports_and_quarantines_bad_lines(spark, sf0001):
     rejected = spark.read.parquet(f"{run}/quarantine").orderBy("line_number").collect()
     assert [r.line_number for r in rejected] == [2, 3, 4]
     assert all(os.path.basename(r.file).endswith(".txt") for r in rejected)
+
+
+def test_line_numbers_hold_across_file_splits(spark):
+    # Invented lines; small split size forces several splits per file.
+    run = new_run_dir(spark, "test-lines")
+    lines = [(f"{i},row-{i:05d}," + "x" * (i % 37),) for i in range(6000)]
+    spark.createDataFrame(lines, "value string").repartition(3).write.text(run)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        numbered = csv.number_lines(spark, run).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    by_file = {}
+    for r in numbered:
+        by_file.setdefault(r.file, []).append((r.line_number, r.line))
+    assert sum(len(v) for v in by_file.values()) == 6000
+    for file, rows in by_file.items():
+        with open(file.removeprefix("file:")) as fh:
+            expected = [(i + 1, text.rstrip("\n")) for i, text in enumerate(fh)]
+        assert sorted(rows) == expected
