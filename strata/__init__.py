@@ -11,5 +11,6 @@ __all__ = ["AS_OF_DEFAULT"]
 
 import datetime as _dt
 
-# Reference date used by the cleansing rules and reports when none is given.
+# As-of date of the registered reports and checks: birth dates after it are
+# blanked, and recency and ages are measured to it.
 AS_OF_DEFAULT = _dt.date(2025, 1, 1)

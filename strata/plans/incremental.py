@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators.history import latest_per_key
+from strata.operators.joins import bounded_broadcast
 from strata.plans.gold import GOLD_CTES_SQL
 from strata.plans.silver import HOT_KEY_ROWS, clean_products, clean_sales, cleanse_customer_fields
 from strata.schemas import RAW, SILVER
@@ -56,15 +57,34 @@ def _current_or_empty(wh: Warehouse, layer: str, table: str, schema) -> DataFram
     return wh.spark.createDataFrame([], schema)
 
 
+# Batch ids up to which the id list is broadcast when splitting the stored table.
+MERGE_KEY_BROADCAST_ROWS = 5_000_000
+
+
+def split_by_keys(current: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Stored rows whose ``key`` is among ``keys`` (NULL matches NULL), and the rest.
+
+    The key list is broadcast once proven small, so the stored table is
+    split without a shuffle.
+    """
+    ids = keys.select(F.col(key).alias("_merge_key")).distinct()
+    ids = bounded_broadcast(ids, MERGE_KEY_BROADCAST_ROWS, materialize=True)
+    cond = current[key].eqNullSafe(ids["_merge_key"])
+    return current.join(ids, cond, "left_semi"), current.join(ids, cond, "left_anti")
+
+
 def merge_latest_customers(current: DataFrame, incoming_raw: DataFrame) -> DataFrame:
     """Stored cleansed customers merged with a batch of raw records.
 
     The later record per id wins by the cleansing rule (a NULL create date
-    counts as latest); new ids are inserted.  Merging the same batch twice
-    gives the same table.
+    counts as latest); new ids are inserted.  Only the stored rows of ids in
+    the batch take part in the decision; the others pass through unchanged.
+    Merging the same batch twice gives the same table.
     """
     incoming = cleanse_customer_fields(incoming_raw)
-    return latest_per_key(current.unionByName(incoming), ["cst_id"], ["cst_create_date"], nulls_latest=True)
+    touched, untouched = split_by_keys(current, incoming, "cst_id")
+    decided = latest_per_key(touched.unionByName(incoming), ["cst_id"], ["cst_create_date"], nulls_latest=True)
+    return untouched.unionByName(decided)
 
 
 def upsert_customers(wh: Warehouse, batch: DataFrame, batch_id: str) -> bool:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.plans.incremental import split_by_keys
 from strata.plans.silver import latest_cleansed_customers
 from strata.schemas import RAW, SILVER
 
@@ -50,8 +51,7 @@ class LatestCustomersWriter:
     def __call__(self, updates: DataFrame, epoch_id: int) -> None:
         spark = updates.sparkSession
         current = self.table(spark)
-        keys = updates.select(F.col("cst_id").alias("_id"))
-        kept = current.join(keys, current["cst_id"].eqNullSafe(keys["_id"]), "left_anti")
+        _, kept = split_by_keys(current, updates, "cst_id")
         path = f"{self.root}/epoch={epoch_id}"
         kept.unionByName(updates.select(*SILVER["crm_cust_info"].fieldNames())).write.mode("overwrite").parquet(path)
         spark.createDataFrame([(epoch_id, path)], "epoch bigint, path string").write.mode("append").parquet(self._pointer())
