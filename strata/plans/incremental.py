@@ -14,18 +14,27 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.operators.history import latest_per_key
+from strata.operators.history import close_versions, latest_per_key
 from strata.operators.joins import bounded_broadcast
 from strata.plans.gold import GOLD_CTES_SQL
-from strata.plans.silver import HOT_KEY_ROWS, clean_products, clean_sales, cleanse_customer_fields
+from strata.plans.silver import (
+    HOT_KEY_ROWS, PRODUCT_TIE_BREAK, clean_sales, cleanse_customer_fields, cleanse_product_fields,
+)
 from strata.schemas import RAW, SILVER
 from strata.sources.csv import READ_OPTIONS, _text_schema, enforce_layout
 from strata.sources.layers import Warehouse
 
 LEDGER_SCHEMA = "batch_id string, applied_at timestamp, row_count bigint"
 
+# Raw product versions with their derived end and the batch that brought them.
+RANGED_HISTORY = "crm_prd_info_history"
+RANGED_HISTORY_SCHEMA = T.StructType(
+    RAW["crm_prd_info"].fields + [T.StructField("_end", T.DateType()), T.StructField("_batch", T.StringType())]
+)
+
 
 class BatchLedger:
     """Applied batch ids of one target, stored beside the warehouse tables."""
@@ -103,23 +112,35 @@ def upsert_customers(wh: Warehouse, batch: DataFrame, batch_id: str) -> bool:
 
 
 def merge_product_versions(wh: Warehouse, batch: DataFrame, batch_id: str) -> bool:
-    """Append a batch of raw product versions and re-derive version ranges.
-
-    The raw versions are kept in an append-only history (one folder per
-    batch, rewritten whole if the batch is re-run), because ranges are
-    defined on the untrimmed raw key and the raw start time, which the
-    cleansed table no longer holds.  The cleansed table is rebuilt from the
-    history, so the previously open version of a key is closed when a later
-    one arrives.
+    """Add a batch of raw product versions and re-derive the affected version ranges.
+
+    Ranges are defined on the untrimmed raw key and the raw start time, which
+    the cleansed table no longer holds, so a ranged raw history (raw columns,
+    derived end, batch id) is kept in the raw layer.  Only the raw keys the
+    batch touches are re-ranged; the previously open version of such a key
+    is closed when a later one arrives.  Rows of the same batch id are
+    dropped before adding the batch, so a batch re-applied after a crash is
+    not counted twice.  Returns False when the batch was applied before.
     """
     ledger = BatchLedger(wh, "silver.crm_prd_info")
     if batch_id in ledger.applied():
         return False
-    history = f"{wh.root}/bronze/crm_prd_info_history"
-    batch.select(*RAW["crm_prd_info"].fieldNames()).write.mode("overwrite").parquet(f"{history}/batch={batch_id}")
-    versions = wh.spark.read.schema(RAW["crm_prd_info"]).parquet(f"{history}/batch=*")
-    path, _ = wh.stage(clean_products(versions, HOT_KEY_ROWS), "silver", "crm_prd_info")
-    wh.publish("silver", "crm_prd_info", path, SILVER["crm_prd_info"])
+    raw_cols = RAW["crm_prd_info"].fieldNames()
+    if wh.exists("bronze", RANGED_HISTORY):
+        history = wh.table("bronze", RANGED_HISTORY).filter(F.col("_batch") != batch_id)
+    else:
+        history = wh.spark.createDataFrame([], RANGED_HISTORY_SCHEMA)
+    incoming = batch.select(*raw_cols).withColumn("_batch", F.lit(batch_id))
+    touched, untouched = split_by_keys(history, incoming, "prd_key")
+    reranged = close_versions(
+        touched.drop("_end").unionByName(incoming), ["prd_key"], "prd_start_dt", end_col="_end",
+        tie_break=PRODUCT_TIE_BREAK, hot_key_rows=HOT_KEY_ROWS,
+    )
+    path, _ = wh.stage(untouched.unionByName(reranged.select(*RANGED_HISTORY_SCHEMA.fieldNames())), "bronze", RANGED_HISTORY)
+    wh.publish("bronze", RANGED_HISTORY, path, RANGED_HISTORY_SCHEMA)
+    ranged = wh.spark.read.schema(RANGED_HISTORY_SCHEMA).parquet(path)
+    silver_path, _ = wh.stage(cleanse_product_fields(ranged, "_end"), "silver", "crm_prd_info")
+    wh.publish("silver", "crm_prd_info", silver_path, SILVER["crm_prd_info"])
     ledger.record(batch_id, batch.count())
     return True
 

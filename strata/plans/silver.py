@@ -67,6 +67,11 @@ def clean_products(df: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
         df, ["prd_key"], "prd_start_dt", end_col="_next_end", tie_break=PRODUCT_TIE_BREAK,
         hot_key_rows=hot_key_rows,
     )
+    return cleanse_product_fields(versions, "_next_end")
+
+
+def cleanse_product_fields(versions: DataFrame, end_col: str) -> DataFrame:
+    """Row-wise product rules over raw versions whose end is already in ``end_col``."""
     return versions.select(
         "prd_id",
         C.key_prefix("prd_key").alias("cat_id"),
@@ -75,7 +80,7 @@ def clean_products(df: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
         C.fill_missing("prd_cost", 0).cast("int").alias("prd_cost"),
         C.decode_product_line("prd_line").alias("prd_line"),
         C.as_date("prd_start_dt").alias("prd_start_dt"),
-        F.col("_next_end").alias("prd_end_dt"),
+        F.col(end_col).alias("prd_end_dt"),
     )
 
 
