@@ -314,15 +314,19 @@ def repair_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_of(df: DataFrame, table: str) -> DataFrame:
-    """Nulls, exact distinct values and text lengths of every column."""
-    aggs = [F.count(F.lit(1)).alias("row_count")]
+    """Nulls, exact distinct values and text lengths of every column.
+
+    Two one-row aggregations: the exact distinct counts alone (Spark expands
+    each row once per column for them), and every other statistic in a
+    plain pass; mixing both in one aggregation makes the expanded rows carry
+    all the other inputs too.
+    """
     text_cols = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
+    distinct = df.agg(*[F.count_distinct(F.col(c)).alias(f"dis{i}") for i, c in enumerate(df.columns)])
+    aggs = [F.count(F.lit(1)).alias("row_count")]
     for i, c in enumerate(df.columns):
         col = F.col(c)
-        aggs += [
-            F.count_if(col.isNull()).alias(f"nul{i}"),
-            F.count_distinct(col).alias(f"dis{i}"),
-        ]
+        aggs.append(F.count_if(col.isNull()).alias(f"nul{i}"))
         if c in text_cols:
             aggs += [
                 F.count_if(F.trim(col) == "").alias(f"emp{i}"),
@@ -335,7 +339,7 @@ def profile_of(df: DataFrame, table: str) -> DataFrame:
                 F.lit(None).cast("int").alias(f"mnl{i}"),
                 F.lit(None).cast("int").alias(f"mxl{i}"),
             ]
-    agg = df.agg(*aggs)
+    agg = df.agg(*aggs).crossJoin(distinct)  # one row each
     stack = ", ".join(f"'{c}', nul{i}, dis{i}, emp{i}, mnl{i}, mxl{i}" for i, c in enumerate(df.columns))
     return agg.selectExpr(
         f"'{table}' AS table_name",
