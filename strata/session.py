@@ -8,14 +8,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a deployment should carry.  Adaptive execution re-plans joins from
-# runtime sizes (broadcasting only what is measured small) and splits skewed
-# shuffle partitions; ANSI mode makes bad casts and overflows fail loudly.
+# runtime sizes (broadcasting only what is measured small), coalesces small
+# shuffle partitions towards the advisory size and splits skewed ones; ANSI
+# mode makes bad casts and overflows fail loudly; RocksDB keeps streaming
+# state (one row per customer for the latest-record stream) on local disk
+# instead of executor memory.  The state store choice is fixed when a
+# stream's checkpoint is created.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

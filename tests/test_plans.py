@@ -38,3 +38,17 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(sls_cust_id), EqualTo(sls_cust_id,100001)]" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and os.path.basename(sf001) in line][0]
     assert "sls_ord_num" not in scan  # unused columns are not read
+
+
+def test_star_broadcasts_only_dimensions_within_the_bound(spark, sf001):
+    from strata.plans.gold import star_from_raw
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        g = star_from_raw(spark, sf001)
+        small = plan_of(star.sales_star(g["fact_sales"], g["dim_customer"], g["dim_product"], "current"))
+        large = plan_of(star.sales_star(g["fact_sales"], g["dim_customer"], g["dim_product"], "current", broadcast_rows=10))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert small.count("BroadcastHashJoin") >= 2
+    assert large.count("SortMergeJoin") >= 2 and "BroadcastHashJoin" not in large
