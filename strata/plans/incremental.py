@@ -42,14 +42,11 @@ class BatchLedger:
     def __init__(self, wh: Warehouse, target: str):
         self.wh = wh
         self.path = f"{wh.root}/_ledgers/{target}"
+        # Appending no rows creates the folder once, so reads never miss it.
+        wh.spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(self.path)
 
     def applied(self) -> set[str]:
-        try:
-            rows = self.wh.spark.read.schema(LEDGER_SCHEMA).parquet(self.path).select("batch_id").distinct().collect()
-        except Exception as exc:  # no ledger written yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return set()
-            raise
+        rows = self.table().select("batch_id").distinct().collect()  # one row per batch
         return {r.batch_id for r in rows}
 
     def record(self, batch_id: str, rows: int) -> None:

@@ -27,19 +27,18 @@ class LatestCustomersWriter:
     Replaying a batch writes the same version again.
     """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, spark: SparkSession | None = None):
         self.root = root.rstrip("/")
+        if spark is not None:
+            # Appending no rows creates the version log once, so reads never miss it.
+            spark.createDataFrame([], "epoch bigint, path string").write.mode("append").parquet(self._pointer())
 
     def _pointer(self) -> str:
         return f"{self.root}/_versions"
 
     def latest_version(self, spark: SparkSession) -> str | None:
-        try:
-            row = spark.read.schema("epoch bigint, path string").parquet(self._pointer()).orderBy(F.desc("epoch")).limit(1).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        versions = spark.read.schema("epoch bigint, path string").parquet(self._pointer())
+        row = versions.orderBy(F.desc("epoch")).limit(1).collect()
         return row[0].path if row else None
 
     def table(self, spark: SparkSession) -> DataFrame:
@@ -73,7 +72,7 @@ def start_customer_latest(
     and neither loses nor repeats records.
     """
     latest = latest_cleansed_customers(customer_stream(spark, source, max_files_per_trigger))
-    sink = LatestCustomersWriter(root)
+    sink = LatestCustomersWriter(root, spark)
     writer = latest.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
     return writer.start(), sink

@@ -64,25 +64,18 @@ class DailyTotalsWriter:
     late lines: a back-dated line simply restates its day.
     """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, spark: SparkSession | None = None):
         self.root = root.rstrip("/")
+        if spark is not None:
+            # Appending no rows creates the commit log once, so reads never miss it.
+            spark.createDataFrame([], "epoch bigint").write.mode("append").parquet(self.commits)
 
     @property
     def commits(self) -> str:
         return f"{self.root}/_commits"
 
-    def _committed(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.schema("epoch bigint").parquet(self.commits)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-
     def _latest_epoch(self, spark: SparkSession, below: int | None = None) -> int | None:
-        commits = self._committed(spark)
-        if commits is None:
-            return None
+        commits = spark.read.schema("epoch bigint").parquet(self.commits)
         if below is not None:
             commits = commits.filter(F.col("epoch") < below)
         row = commits.agg(F.max("epoch").alias("e")).collect()[0]
@@ -184,7 +177,7 @@ def start_daily_sales_totals(
 ) -> tuple[StreamingQuery, DailyTotalsWriter]:
     """Maintain daily totals of cleansed order lines arriving under ``source``."""
     fact = spark.sql(FACT_SALES_SQL, sales=clean_sales(sales_stream(spark, source, max_files_per_trigger)))
-    sink = DailyTotalsWriter(root)
+    sink = DailyTotalsWriter(root, spark)
     writer = fact.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start(), sink
 
