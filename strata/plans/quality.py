@@ -119,20 +119,22 @@ def check_key_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
     return check_unique_of(build_silver(read_all_raw(spark, source_dir), AS_OF_DEFAULT))
 
 
-# Parent keys up to which the key list is broadcast (a few bytes per key).
-KEY_BROADCAST_ROWS = 5_000_000
-
-
-def flag_references(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
+def flag_references(
+    child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, flag: str,
+    broadcast_rows: int | None = None,
+) -> DataFrame:
     """Add boolean ``flag``: the child's non-NULL key equals some parent key.
 
     The parent side is reduced to its distinct keys first, so the join never
-    multiplies child rows.
+    multiplies child rows.  Parent key lists grow with the data, so the join
+    strategy follows measured sizes unless ``broadcast_rows`` gives a
+    checked bound.
     """
     keys = parent.select(F.col(parent_key).alias(f"_{flag}_k")).filter(F.col(f"_{flag}_k").isNotNull()).distinct()
     keys = keys.withColumn(f"_{flag}_hit", F.lit(True))
-    # A key list proven small is shipped to every task instead of shuffling the child.
-    keys = bounded_broadcast(keys, KEY_BROADCAST_ROWS, materialize=True)
+    if broadcast_rows is not None:
+        # A key list proven small is shipped to every task instead of shuffling the child.
+        keys = bounded_broadcast(keys, broadcast_rows, materialize=True)
     joined = child.join(keys, child[child_key] == F.col(f"_{flag}_k"), "left")
     return joined.withColumn(flag, F.coalesce(F.col(f"_{flag}_hit"), F.lit(False))).drop(
         f"_{flag}_k", f"_{flag}_hit"

@@ -19,9 +19,12 @@ PRODUCT_COLUMNS = [
     "product_id", "product_name", "product_line", "product_cost", "category", "subcategory",
 ]
 
-# Dimension rows up to which a star join ships the (pruned) dimension to
-# every task instead of shuffling the fact; about 60 bytes per row are kept.
-STAR_BROADCAST_ROWS = 1_000_000
+# Dimensions grow with the data (about one row per 37 fact rows here), so by
+# default the planner decides from measured sizes: adaptive execution turns a
+# join into a broadcast when the dimension's runtime size is small, and
+# otherwise keeps the sort-merge join and splits hot keys.  Callers that know
+# their dimensions are small can pass an explicit, checked row bound.
+STAR_BROADCAST_ROWS = None
 
 
 def sales_star(
@@ -39,9 +42,9 @@ def sales_star(
     multiplies rows.  The product join is an equi-join on the key with the
     date range as an extra condition, so it stays a hash or sort-merge join.
 
-    A dimension proven to hold at most ``broadcast_rows`` rows is broadcast,
-    so the fact is not shuffled for it; a larger one is joined by shuffle,
-    where adaptive execution splits the partitions of hot keys.
+    With ``broadcast_rows``, a dimension proven to hold at most that many
+    rows is broadcast, so the fact is not shuffled for it; otherwise the
+    join strategy follows measured sizes.
     """
     cust = customers.select(F.col("customer_id").alias("_c_id"), *CUSTOMER_COLUMNS)
     prod = products.select(

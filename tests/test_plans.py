@@ -46,7 +46,9 @@ def test_star_broadcasts_only_dimensions_within_the_bound(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         g = star_from_raw(spark, sf001)
-        small = plan_of(star.sales_star(g["fact_sales"], g["dim_customer"], g["dim_product"], "current"))
+        small = plan_of(
+            star.sales_star(g["fact_sales"], g["dim_customer"], g["dim_product"], "current", broadcast_rows=1_000_000)
+        )
         large = plan_of(star.sales_star(g["fact_sales"], g["dim_customer"], g["dim_product"], "current", broadcast_rows=10))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
