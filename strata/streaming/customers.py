@@ -36,20 +36,24 @@ class LatestCustomersWriter:
     def _pointer(self) -> str:
         return f"{self.root}/_versions"
 
-    def latest_version(self, spark: SparkSession) -> str | None:
+    def latest_version(self, spark: SparkSession, below: int | None = None) -> str | None:
+        """Folder of the newest version, optionally only among batches before ``below``."""
         versions = spark.read.schema("epoch bigint, path string").parquet(self._pointer())
+        if below is not None:
+            versions = versions.filter(F.col("epoch") < below)
         row = versions.orderBy(F.desc("epoch")).limit(1).collect()
         return row[0].path if row else None
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        path = self.latest_version(spark)
+    def table(self, spark: SparkSession, below: int | None = None) -> DataFrame:
+        path = self.latest_version(spark, below)
         if path is None:
             return spark.createDataFrame([], SILVER["crm_cust_info"])
         return spark.read.schema(SILVER["crm_cust_info"]).parquet(path)
 
     def __call__(self, updates: DataFrame, epoch_id: int) -> None:
         spark = updates.sparkSession
-        current = self.table(spark)
+        # A replayed batch builds on the version before it, never on its own output.
+        current = self.table(spark, below=epoch_id)
         _, kept = split_by_keys(current, updates, "cst_id")
         path = f"{self.root}/epoch={epoch_id}"
         kept.unionByName(updates.select(*SILVER["crm_cust_info"].fieldNames())).write.mode("overwrite").parquet(path)
