@@ -90,7 +90,8 @@ def near_duplicates(
     nodes = prints.groupBy("print").agg(F.min("_id").alias("node"))
     if max_bits:
         found = components(_links(nodes.where("node is not null"), max_bits))
-        nodes = nodes.join(found, "node", "left").withColumn("node", F.coalesce("component", "node"))
+        # Stored, so that the join below deals both sides out itself and can split the copies of one text.
+        nodes = stored(nodes.join(found, "node", "left").select("print", F.coalesce("component", "node").alias("node")), "simhash")
     return prints.join(nodes, "print").select(
         F.col("_id").alias(id_col),
         F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
