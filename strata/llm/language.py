@@ -21,7 +21,9 @@ from strata.llm.tables import read_table
 
 UNKNOWN = "und"
 # Labelled documents per language that the model is fitted on.
-SAMPLE_DOCS = 1000
+SAMPLE_DOCS = 1024
+# They are picked in so many cells, so that no task ranks all documents of a language.
+SAMPLE_CELLS = 64
 # n-grams of one to three characters are counted in so many buckets each.
 GRAMS = 3
 BUCKETS = 1 << 15
@@ -159,10 +161,12 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
 
     Rows without a text or a language teach nothing.
     """
-    picked = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_CELLS))
+    picked = Window.partitionBy("lang", cell).orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = (
         labelled.where("lang is not null and text is not null").select("doc_id", "lang")
-        .withColumn("_n", F.row_number().over(picked)).where(F.col("_n") <= sample_docs).select("doc_id"))
+        .withColumn("_n", F.row_number().over(picked)).where(F.col("_n") <= max(1, sample_docs // SAMPLE_CELLS))
+        .select("doc_id"))
     # At most sample_docs ids per language are broadcast.
     sample = labelled.where("lang is not null and text is not null").join(F.broadcast(ids), "doc_id", "left_semi")
     grams: dict[str, np.ndarray] = {}

@@ -132,8 +132,11 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
     paths = stored(texts.select("doc", F.inline(_list_paths()("text"))), "substrings")
-    shared = paths.groupBy("kmer").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    paths = stored(paths.join(shared.select("kmer"), "kmer", "left_semi"), "substrings")
+    # Stored, so that the join deals both sides out itself and can split a k-mer that very many documents have.
+    shared = stored(
+        paths.groupBy("kmer").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("kmer"),
+        "substrings")
+    paths = stored(paths.join(shared, "kmer", "left_semi"), "substrings")
 
     owned = stored(
         paths.groupBy("kmer", "path").agg(F.min(F.struct("doc", "start", "windows")).alias("own"), F.max("doc").alias("last")),
