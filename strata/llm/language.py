@@ -83,8 +83,8 @@ class Model:
     def __init__(self, languages: list[str], grams: np.ndarray, scripts: np.ndarray, penalty: float = SWITCH_PENALTY):
         self.languages, self.penalty = languages, penalty
         smoothed = grams.reshape(len(languages), GRAMS, BUCKETS) + 0.1
-        logs = np.log(smoothed / smoothed.sum(axis=2, keepdims=True)).reshape(len(languages), -1)
-        self.logs = np.ascontiguousarray((logs - logs.mean(axis=0)).T, dtype=np.float32)
+        logs = np.log(smoothed / smoothed.sum(axis=2, keepdims=True)).reshape(len(languages), GRAMS * BUCKETS)
+        self.logs = np.ascontiguousarray((logs - logs.sum(axis=0) / max(1, len(languages))).T, dtype=np.float32)
         allowed = scripts >= SCRIPT_SHARE * scripts.sum(axis=1, keepdims=True)
         # Words in a script that no language uses tell nothing.
         self.barred = np.where(allowed | ~allowed.any(axis=0), 0.0, -self.penalty).T
@@ -151,9 +151,10 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found = np.concatenate([b[used] for b in _grams(padded)])
             grams[lang] = grams.get(lang, 0) + np.bincount(found, minlength=GRAMS * BUCKETS)
             scripts[lang] = scripts.get(lang, 0) + np.bincount(_scripts(chars, starts), minlength=len(SCRIPT_NAMES))
-    yield pd.DataFrame({
-        "lang": list(grams), "grams": [g.astype(np.int64).tobytes() for g in grams.values()],
-        "scripts": [scripts[k].astype(np.int64).tobytes() for k in grams]})
+    if grams:
+        yield pd.DataFrame({
+            "lang": list(grams), "grams": [g.astype(np.int64).tobytes() for g in grams.values()],
+            "scripts": [scripts[k].astype(np.int64).tobytes() for k in grams]})
 
 
 def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
@@ -176,7 +177,7 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
         scripts[row["lang"]] = scripts.get(row["lang"], 0) + np.frombuffer(row["scripts"], np.int64)
     languages = sorted(grams)
     return Model(
-        languages, np.array([grams[k] for k in languages]).reshape(len(languages), -1),
+        languages, np.array([grams[k] for k in languages]).reshape(len(languages), GRAMS * BUCKETS),
         np.array([scripts[k] for k in languages]).reshape(len(languages), len(SCRIPT_NAMES)))
 
 

@@ -27,7 +27,7 @@ def _ring(spark: SparkSession, shards: int, arcs: int) -> DataFrame:
     """The home shard of every cell: that of the next arc end clockwise."""
     ends = (
         spark.range(shards * arcs)
-        .select((F.col("id") % shards).cast("int").alias("shard"), F.col("id").alias("arc"))
+        .select((F.col("id") % shards).cast("int").alias("shard"), F.floor(F.col("id") / shards).alias("arc"))
         .groupBy(F.pmod(F.xxhash64(F.lit("arc"), "shard", "arc"), F.lit(CELLS)).alias("cell"))
         .agg(F.min("shard").alias("shard"))
     )
