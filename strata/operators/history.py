@@ -40,13 +40,7 @@ def latest_per_key(
 
 
 def close_versions(
-    df: DataFrame,
-    keys: Sequence[str],
-    start: str,
-    *,
-    end_col: str,
-    tie_break: Sequence[str] = (),
-    hot_key_rows: int | None = None,
+    df: DataFrame, keys: Sequence[str], start: str, *, end_col: str, tie_break: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``end_col``: the day before the next version of the same key starts.
 
@@ -55,80 +49,19 @@ def close_versions(
     stay open (NULL).  Two versions starting on one day give the first an
     end before its own start, as the rule implies.
 
-    A window holds each key in one task.  With ``hot_key_rows`` set, keys
-    with more rows than that are found first (one aggregation) and handled
-    by ``next_in_order`` over a range-partitioned global order, which splits
-    a hot key across tasks; the other keys keep the plain window.
-    """
-    order = [F.col(start).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tie_break]
-
-    def plain(frame: DataFrame) -> DataFrame:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return frame.withColumn(end_col, F.date_sub(F.lead(F.col(start).cast("date")).over(w), 1))
-
-    if hot_key_rows is None:
-        return plain(df)
-    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_key_rows).select(*keys)
-    if hot.count() == 0:
-        return plain(df)
-    # At most (rows / hot_key_rows) keys: bounded by construction.
-    marks = F.broadcast(hot.select(*[F.col(k).alias(f"_hot_{k}") for k in keys]).withColumn("_hot", F.lit(True)))
-    cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(F.col(f"_hot_{k}"))
-        cond = c if cond is None else cond & c
-    flagged = df.join(marks, cond, "left").drop(*[f"_hot_{k}" for k in keys])
-    cold = plain(flagged.filter(F.col("_hot").isNull()).drop("_hot"))
-    hot_rows = flagged.filter(F.col("_hot")).drop("_hot")
-    nxt = next_in_order(hot_rows, keys, [start, *tie_break], start, "_next_start")
-    hot_rows = nxt.withColumn(end_col, F.date_sub(F.col("_next_start").cast("date"), 1)).drop("_next_start")
-    return cold.unionByName(hot_rows)
-
-
-def next_in_order(
-    df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value: str, out: str, partitions: int | None = None
-) -> DataFrame:
-    """Add ``out``: ``value`` of the next row of the same key in (keys, order_cols) order.
-
-    Order columns sort ascending with NULLs last.  The rows are range
-    partitioned on the full order, so a key with many rows spans several
-    tasks; each task takes the lead within itself, and the first row of
-    each following partition (one row per partition) completes the last
-    row of the one before.  The partitioning is materialised once, so both
-    uses see the same partition numbers.
+    The next start is looked up among the distinct starts of a key, which the
+    calendar bounds, so a key with very many rows is never in one task.  Rows
+    that share a start only settle which of them is last.
     """
-    from strata.session import cut_lineage
-
-    sort = [F.col(k).asc_nulls_last() for k in keys] + [F.col(c).asc_nulls_last() for c in order_cols]
-    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = cut_lineage(df.repartitionByRange(n, *sort).withColumn("_pid", F.spark_partition_id()))
-    w = Window.partitionBy("_pid").orderBy(*sort)
-    names = list(keys) + [value]
-    local = ranged
-    for c in names:
-        local = local.withColumn(f"_lead_{c}", F.lead(F.col(c)).over(w))
-    local = local.withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
-    # A struct compares field by field with NULL lowest; a leading NULL flag
-    # per column makes NULLs sort last, as in ``sort``.
-    rank_fields = []
-    for i, c in enumerate(list(keys) + list(order_cols)):
-        rank_fields += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_r{i}")]
-    firsts = ranged.groupBy("_pid").agg(
-        F.min(F.struct(*rank_fields, *[F.col(c).alias(f"_v_{c}") for c in names])).alias("_first")
-    )
-    # One row per partition: the first row of the next non-empty partition.
-    firsts = firsts.select("_pid", F.lead("_first").over(Window.orderBy("_pid")).alias("_next_first"))
-    joined = local.join(F.broadcast(firsts), "_pid", "left")
-    same_key = None
-    for k in keys:
-        c = F.coalesce(F.col(f"_lead_{k}").eqNullSafe(F.col(k)), F.lit(False))
-        cn = F.coalesce(F.col(f"_next_first._v_{k}").eqNullSafe(F.col(k)), F.lit(False))
-        same_key = (c, cn) if same_key is None else (same_key[0] & c, same_key[1] & cn)
-    within, across = same_key
-    nxt = (
-        F.when(~F.col("_is_last") & within, F.col(f"_lead_{value}"))
-        .when(F.col("_is_last") & F.col("_next_first").isNotNull() & across, F.col(f"_next_first._v_{value}"))
-    )
-    return joined.withColumn(out, nxt).drop(
-        "_pid", "_is_last", "_next_first", *[f"_lead_{c}" for c in names]
-    )
+    distinct = df.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col(start).alias("_start")).distinct()
+    onward = Window.partitionBy(*[f"_k{i}" for i in range(len(keys))]).orderBy(F.col("_start").asc_nulls_last())
+    nexts = distinct.withColumn("_next", F.lead("_start").over(onward))
+    ties = [F.col(c).asc_nulls_last() for c in tie_break] or [F.col(start)]
+    same_start = Window.partitionBy(*keys, start).orderBy(*ties)
+    ranked = df.withColumn("_followed", F.lead(F.lit(True)).over(same_start))
+    cond = F.col(start).eqNullSafe(F.col("_start"))
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    following = F.when(F.col("_followed"), F.col(start)).otherwise(F.col("_next"))
+    return ranked.join(nexts, cond, "left").select(
+        *[F.col(c) for c in df.columns if c != end_col], F.date_sub(following.cast("date"), 1).alias(end_col))

@@ -332,9 +332,9 @@ def late_orders_of(orders: DataFrame, min_days: int = 7) -> DataFrame:
     after leading zeros, then by text.  The running maximum over the order
     numbers is a distributed prefix, not a single-task window.
     """
-    digits = F.regexp_extract("order_number", r"^SO([0-9]+)$", 1)
+    digits = F.regexp_extract("order_number", r"\ASO([0-9]+)\z", 1)
     core = F.regexp_replace(digits, r"^0+", "")
-    eligible = orders.filter(F.col("order_number").rlike(r"^SO[0-9]+$") & F.col("order_date").isNotNull())
+    eligible = orders.filter(F.col("order_number").rlike(r"\ASO[0-9]+\z") & F.col("order_date").isNotNull())
     # Read twice below (per number, then joined back): materialise it once.
     keyed = cut_lineage(
         eligible.select("order_number", "order_date", "total_sales", F.length(core).alias("_len"), core.alias("_num"))

@@ -21,7 +21,7 @@ from strata.operators.history import close_versions, latest_per_key
 from strata.operators.joins import bounded_broadcast
 from strata.plans.gold import GOLD_CTES_SQL
 from strata.plans.silver import (
-    HOT_KEY_ROWS, PRODUCT_TIE_BREAK, clean_sales, cleanse_customer_fields, cleanse_product_fields,
+    PRODUCT_TIE_BREAK, clean_sales, cleanse_customer_fields, cleanse_product_fields,
 )
 from strata.schemas import RAW, SILVER
 from strata.sources.csv import READ_OPTIONS, _text_schema, enforce_layout
@@ -131,7 +131,7 @@ def merge_product_versions(wh: Warehouse, batch: DataFrame, batch_id: str) -> bo
     touched, untouched = split_by_keys(history, incoming, "prd_key")
     reranged = close_versions(
         touched.drop("_end").unionByName(incoming), ["prd_key"], "prd_start_dt", end_col="_end",
-        tie_break=PRODUCT_TIE_BREAK, hot_key_rows=HOT_KEY_ROWS,
+        tie_break=PRODUCT_TIE_BREAK,
     )
     path, _ = wh.stage(untouched.unionByName(reranged.select(*RANGED_HISTORY_SCHEMA.fieldNames())), "bronze", RANGED_HISTORY)
     wh.publish("bronze", RANGED_HISTORY, path, RANGED_HISTORY_SCHEMA)
@@ -216,7 +216,7 @@ def export_by_year(wh: Warehouse, fact: DataFrame, name: str = "fact_sales_by_ye
     """Write ``fact`` as Parquet partitioned by order year and repoint the export.
 
     Rows with a NULL order date land in the default (NULL) partition.  The
-    new export is written beside the old one and the catalog table moves to
+    new export is written beside the old one and the catalog view moves to
     it in one step, so readers never see a half-written export.  No
     repartition before the write: each task writes its own file per year,
     so a year holding most rows is still written by many tasks.
@@ -226,13 +226,11 @@ def export_by_year(wh: Warehouse, fact: DataFrame, name: str = "fact_sales_by_ye
     out.write.partitionBy("order_year").mode("errorifexists").parquet(path)
     wh.ensure_layer("gold")
     table = wh.name("gold", name)
-    if wh.exists("gold", name):
-        wh.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        wh.spark.sql(f"REFRESH TABLE {table}")
-    else:
-        wh.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
-        wh.spark.sql(f"MSCK REPAIR TABLE {table}")
-    return wh.spark.read.parquet(path)
+    if wh.exists("gold", name) and wh.spark.catalog.getTable(table).tableType != "VIEW":
+        # Exports used to be tables, whose partitions stayed at the first one.
+        wh.spark.sql(f"DROP TABLE {table}")
+    wh.spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.`{path}`")
+    return wh.spark.table(table)
 
 
 def export_summary(exported: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def sales_rules(as_of: dt.date = AS_OF_DEFAULT) -> dict[str, Column]:
         "order_date_valid": ~C.is_calendar_yyyymmdd("sls_order_dt"),
         "ship_date_valid": ~C.is_calendar_yyyymmdd("sls_ship_dt"),
         "due_date_valid": ~C.is_calendar_yyyymmdd("sls_due_dt"),
-        "sales_equals_quantity_times_price": ~F.coalesce(s == q * p, F.lit(False)),
+        "sales_equals_quantity_times_price": ~F.coalesce(s == q.cast("bigint") * p, F.lit(False)),
     }
 
 
@@ -185,7 +185,7 @@ def flag_sales(sales_raw: DataFrame, customers_raw: DataFrame, products_raw: Dat
     reasons = F.array_compact(
         F.array(
             F.when(~C.is_calendar_yyyymmdd("sls_order_dt"), F.lit("bad_order_date")),
-            F.when(~F.coalesce(s == q * p, F.lit(False)), F.lit("bad_amounts")),
+            F.when(~F.coalesce(s == q.cast("bigint") * p, F.lit(False)), F.lit("bad_amounts")),
             F.when(~F.col("_cust_ok"), F.lit("unknown_customer")),
             F.when(~F.col("_prd_ok"), F.lit("unknown_product")),
         )

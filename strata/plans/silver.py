@@ -52,21 +52,11 @@ def latest_cleansed_customers(df: DataFrame) -> DataFrame:
 PRODUCT_TIE_BREAK = ["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]
 
 
-# Raw keys with more versions than this are ranged without a per-key window.
-HOT_KEY_ROWS = 1_000_000
-
-
-def clean_products(df: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
+def clean_products(df: DataFrame) -> DataFrame:
     """Split the raw key, default the cost, decode the line and derive
     version ranges.  Ranges are computed per untrimmed raw key, before the
-    key is shortened, so products that share a short key stay apart.
-
-    ``hot_key_rows`` enables the skew-safe range computation (it runs one
-    aggregation to find keys with more rows than that)."""
-    versions = close_versions(
-        df, ["prd_key"], "prd_start_dt", end_col="_next_end", tie_break=PRODUCT_TIE_BREAK,
-        hot_key_rows=hot_key_rows,
-    )
+    key is shortened, so products that share a short key stay apart."""
+    versions = close_versions(df, ["prd_key"], "prd_start_dt", end_col="_next_end", tie_break=PRODUCT_TIE_BREAK)
     return cleanse_product_fields(versions, "_next_end")
 
 
@@ -126,13 +116,11 @@ def clean_categories(df: DataFrame) -> DataFrame:
     return df.select("id", "cat", "subcat", "maintenance")
 
 
-def build_silver(
-    raw: dict[str, DataFrame], as_of: dt.date | None = None, hot_key_rows: int | None = None
-) -> dict[str, DataFrame]:
+def build_silver(raw: dict[str, DataFrame], as_of: dt.date | None = None) -> dict[str, DataFrame]:
     """All six cleansed tables from the six raw tables."""
     return {
         "crm_cust_info": clean_customers(raw["crm_cust_info"]),
-        "crm_prd_info": clean_products(raw["crm_prd_info"], hot_key_rows),
+        "crm_prd_info": clean_products(raw["crm_prd_info"]),
         "crm_sales_details": clean_sales(raw["crm_sales_details"]),
         "erp_cust_az12": clean_demographics(raw["erp_cust_az12"], as_of),
         "erp_loc_a101": clean_locations(raw["erp_loc_a101"]),
@@ -142,7 +130,7 @@ def build_silver(
 
 CLEANSERS = {
     "crm_cust_info": clean_customers,
-    "crm_prd_info": lambda df: clean_products(df, HOT_KEY_ROWS),
+    "crm_prd_info": clean_products,
     "crm_sales_details": clean_sales,
     "erp_cust_az12": lambda df: clean_demographics(df, AS_OF_DEFAULT),
     "erp_loc_a101": clean_locations,

@@ -44,8 +44,22 @@ def _text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
 
 
+# A cast alone also takes a bare year, and dates with anything behind them.
+DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
+WHOLE_TEXT = {
+    T.DateType: DATE_TEXT + r"\z",
+    T.TimestampType: DATE_TEXT + r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?\z",
+}
+WHOLE_TEXT[T.TimestampNTZType] = WHOLE_TEXT[T.TimestampType]
+
+
 def _typed(text: Column, field: T.StructField) -> Column:
-    return text if isinstance(field.dataType, T.StringType) else text.try_cast(field.dataType)
+    """The text as the field's type, NULL if it is not written as one."""
+    if isinstance(field.dataType, T.StringType):
+        return text
+    typed = text.try_cast(field.dataType)
+    whole = WHOLE_TEXT.get(type(field.dataType))
+    return typed if whole is None else F.when(text.rlike(whole), typed)
 
 
 def enforce_layout(df: DataFrame, schema: T.StructType, widths: dict[str, int]) -> DataFrame:
@@ -105,7 +119,7 @@ def write_extract(df: DataFrame, path: str, *, files: int | None = None) -> None
 
 def _field_count(line: Column) -> Column:
     """Number of fields in a CSV line, quoted commas excluded."""
-    unquoted = F.regexp_replace(line, r'"(?:[^"]|"")*"', "q")
+    unquoted = F.regexp_replace(line, r'"[^"]*+(?:""[^"]*+)*+"', "q")
     return F.size(F.split(unquoted, ",", -1))
 
 

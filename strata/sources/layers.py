@@ -106,6 +106,9 @@ class Warehouse:
     def publish(self, layer: str, table: str, path: str, schema: T.StructType) -> None:
         """Point the catalog table at ``path`` (creating the table if needed)."""
         self.ensure_layer(layer)
+        if self.exists(layer, table) and _ddl(self.table(layer, table).schema) != _ddl(schema):
+            # A new layout needs a new definition; the old rows' folder stays.
+            self.spark.sql(f"DROP TABLE {self.name(layer, table)}")
         if self.exists(layer, table):
             self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {self.name(layer, table)}")

@@ -174,16 +174,20 @@ def test_close_versions_has_one_open_version_per_key(spark):
     assert sorted(opens) == [0, 1, 2, 3, 4]
 
 
-def test_skew_safe_ranges_equal_the_window(spark):
-    # Invented versions: one key holds most rows, with tied and NULL starts.
+def test_ranges_of_a_key_with_most_rows(spark):
+    # Invented versions: one key holds most rows, with tied, repeated and NULL starts.
     rows = []
     for i in range(120):
         key = "HOT" if i % 4 else f"K{i % 7}"
         if i % 17 == 0:
             key = None
         start = None if i % 23 == 0 else ts(2020 + (i % 5), 1 + (i * 7) % 12, 1)
-        rows.append((i, key, f"n{i % 3}", i % 11, "M", start, None))
-    df = spark.createDataFrame(rows, PRD)
-    plain = sorted(map(tuple, silver.clean_products(df).collect()), key=str)
-    split = sorted(map(tuple, silver.clean_products(df.repartition(5), hot_key_rows=10).collect()), key=str)
-    assert plain == split
+        rows.append((key, start, i % 50))
+    expected = []
+    for key in {r[0] for r in rows}:
+        own = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1] is None, r[1] or ts(1970, 1, 1), r[2]))
+        for row, following in zip(own, [*own[1:], (None, None, None)]):
+            expected.append((*row, following[1] and following[1].date() - dt.timedelta(days=1)))
+    df = spark.createDataFrame(rows, "k string, s timestamp_ntz, n int").repartition(5)
+    found = close_versions(df, ["k"], "s", end_col="e", tie_break=["n"])
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
