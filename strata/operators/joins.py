@@ -1,33 +1,14 @@
-"""Lookup joins with explicit size control."""
+"""Lookup joins.
+
+None asks for a broadcast: adaptive execution picks it where the lookup's
+measured bytes are small, and splits hot keys elsewhere.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup, in rows, that is ever shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, *, materialize: bool = False) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
-
-    The proof is a ``limit(max_rows + 1).count()``, which stops reading as
-    soon as the bound is exceeded.  A larger side is returned unmarked and
-    joins by shuffle, where adaptive execution can still split skewed keys.
-    With ``materialize`` the side is first checkpointed in the shared
-    folder, so the plan that builds it runs once for both the proof and the
-    join.
-    """
-    if materialize:
-        from strata.session import cut_lineage
-
-        df = cut_lineage(df)
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def enrich(
@@ -35,17 +16,12 @@ def enrich(
     lookup: DataFrame,
     condition: Column,
     columns: Sequence[Column],
-    *,
-    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Left join ``lookup`` onto ``base`` and keep ``columns``.
 
     Every base row survives; a repeated lookup key multiplies rows and a
-    NULL key never matches.  ``broadcast_rows`` enables a size-checked
-    broadcast of the lookup.
+    NULL key never matches.
     """
-    if broadcast_rows is not None:
-        lookup = bounded_broadcast(lookup, broadcast_rows)
     return base.join(lookup, condition, "left").select(*columns)
 
 

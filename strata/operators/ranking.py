@@ -1,10 +1,9 @@
 """Order-dependent aggregates over a whole table without a single-task window.
 
 An unpartitioned window (a global rank or running total) sorts every row in
-one task.  These operators spread the work: rows are cut into ordered
-buckets at sampled quantile boundaries, each bucket computes its local
-prefix in parallel, and a small table of bucket totals (one row per bucket)
-supplies the offset of every earlier bucket.
+one task.  These operators spread the work: rows are range-partitioned in the
+wanted order, each partition computes its local prefix in parallel, and a
+small table of partition totals supplies the offset of every earlier one.
 """
 
 from __future__ import annotations
@@ -14,52 +13,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = None
-# Rows per bucket when the bucket count is derived from the input size.
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1024
-
-
-def _bucket_expr(key: Column, bounds: list[float]) -> Column:
-    """Index of the bucket holding ``key``: how many boundaries are <= it."""
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b <= F.coalesce(key, F.lit(float("inf")))))
+from strata.session import cut_lineage
 
 
 def prefix_aggregate(
     df: DataFrame,
     order: Sequence[Column],
-    bucket_key: Column,
     value: str,
     out: str,
     how: str = "sum",
     *,
     inclusive: bool = False,
-    buckets: int | None = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum or max of ``value`` over all rows before this one.
 
-    ``order`` gives the exact row order; ``bucket_key`` is a double that is
-    non-decreasing in that order (it only places rows in buckets).  With
-    ``inclusive`` the row itself is included.  Rows with equal order values
-    are still distinct rows; callers that need ties to share a result
-    aggregate them first.  Without ``buckets`` the count is derived from
-    the number of rows (about two million rows per bucket).
+    ``order`` gives the row order.  With ``inclusive`` the row itself is
+    included.  Rows with equal order values are still distinct rows; callers
+    that need ties to share a result aggregate them first.  Without
+    ``buckets`` the session's shuffle settings decide how many ranges there
+    are.
     """
     fn = {"sum": F.sum, "max": F.max}[how]
-    if buckets is None:
-        buckets = min(MAX_BUCKETS, max(1, -(-df.count() // ROWS_PER_BUCKET)))
-    keyed = df.withColumn("_bk", bucket_key.cast("double"))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(keyed.stat.approxQuantile("_bk", probs, 0.001))) if buckets > 1 else []
-    staged = keyed.withColumn("_bucket", _bucket_expr(F.col("_bk"), bounds))
+    ranged = df.repartitionByRange(buckets, *order) if buckets else df.repartitionByRange(*order)
+    # Range bounds are sampled: kept, so that totals and rows agree on them.
+    staged = cut_lineage(ranged.withColumn("_bucket", F.spark_partition_id()))
     frame_end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     local = staged.withColumn("_local", fn(value).over(local_w))
     totals = staged.groupBy("_bucket").agg(fn(value).alias("_total"))
-    # One row per bucket: a single-partition window here is bounded by ``buckets``.
+    # One row per partition of the shuffle, here and in the broadcast.
     offset_w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_bucket", fn("_total").over(offset_w).alias("_offset"))
     joined = local.join(F.broadcast(offsets), "_bucket", "left")
@@ -69,11 +52,11 @@ def prefix_aggregate(
         ).otherwise(F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0)))
     else:
         combined = F.greatest(F.col("_offset"), F.col("_local"))
-    return joined.withColumn(out, combined).drop("_bk", "_bucket", "_local", "_offset")
+    return joined.withColumn(out, combined).drop("_bucket", "_local", "_offset")
 
 
 def competition_rank(
-    df: DataFrame, col: str, out: str, *, descending: bool = False, buckets: int | None = DEFAULT_BUCKETS
+    df: DataFrame, col: str, out: str, *, descending: bool = False, buckets: int | None = None
 ) -> DataFrame:
     """Add ``out``: 1 + the number of rows ordered strictly before (ties share a rank).
 
@@ -84,7 +67,6 @@ def competition_rank(
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
     c = F.col(col)
     order = [c.desc_nulls_last() if descending else c.asc_nulls_last()]
-    key = -c.cast("double") if descending else c.cast("double")
-    ranked = prefix_aggregate(counts, order, key, "_n", "_before", "sum", buckets=buckets)
+    ranked = prefix_aggregate(counts, order, "_n", "_before", "sum", buckets=buckets)
     ranks = ranked.select(col, (F.coalesce(F.col("_before"), F.lit(0)) + 1).cast("bigint").alias(out))
     return df.join(ranks, df[col].eqNullSafe(ranks[col]), "left").drop(ranks[col])

@@ -166,7 +166,7 @@ def top_customers_of(fact: DataFrame, customers: DataFrame, limit: int = 100) ->
         )
     )
     # A global top-k: each task keeps its own best ``limit`` rows before the merge.
-    top = totals.orderBy(F.desc("total_sales"), F.asc("customer_id")).limit(limit)
+    top = cut_lineage(totals.orderBy(F.desc("total_sales"), F.asc("customer_id")).limit(limit))
     top_ids = F.broadcast(top.select(F.col("customer_id").alias("_id")))  # at most ``limit`` rows
     countries = (
         customers.join(top_ids, customers["customer_id"] == F.col("_id"), "left_semi")
@@ -342,11 +342,8 @@ def late_orders_of(orders: DataFrame, min_days: int = 7) -> DataFrame:
     # Orders sharing a number are not "before" each other: reduce to one row per number.
     per_number = keyed.groupBy("_len", "_num").agg(F.max("order_date").alias("_max_date"))
     per_number = per_number.withColumn("_day", F.unix_date("_max_date"))
-    bucket_key = F.when(F.col("_len") > 300, F.lit(float("inf"))).otherwise(
-        F.concat(F.lit("0"), F.col("_num")).cast("double")
-    )
     prior = prefix_aggregate(
-        per_number, [F.col("_len"), F.col("_num")], bucket_key, "_day", "_prior_day", "max"
+        per_number, [F.col("_len"), F.col("_num")], "_day", "_prior_day", "max"
     ).select("_len", "_num", F.date_from_unix_date("_prior_day").alias("max_prior_date"))
     out = keyed.join(prior, ["_len", "_num"], "inner")
     late = F.datediff("max_prior_date", "order_date")
@@ -508,12 +505,10 @@ def year_over_year_of(star: DataFrame) -> DataFrame:
         .groupBy("category", "order_year")
         .agg(_sum0("sales").alias("total_sales"))
     )
-    prev = per_year.select(
-        F.col("category").alias("_cat"), (F.col("order_year") + 1).alias("_year"), F.col("total_sales").alias("prev_sales")
-    )
-    joined = per_year.join(
-        prev, per_year["category"].eqNullSafe(prev["_cat"]) & (per_year["order_year"] == prev["_year"]), "left"
-    )
+    # One row per category and year; the year before counts only if it is the calendar year before.
+    years = Window.partitionBy("category").orderBy("order_year")
+    adjacent = F.lag("order_year").over(years) == F.col("order_year") - 1
+    joined = per_year.withColumn("prev_sales", F.when(adjacent, F.lag("total_sales").over(years)))
     growth = F.when(F.col("prev_sales") != 0, (F.col("total_sales") - F.col("prev_sales")) / F.col("prev_sales"))
     return joined.select("category", "order_year", "total_sales", "prev_sales", growth.alias("growth"))
 

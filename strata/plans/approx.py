@@ -7,42 +7,24 @@ from pyspark.sql import functions as F
 
 from strata.plans.analytics import fact_from_raw
 from strata.plans.star import STAR_CTES_SQL
-
-# HyperLogLog++ relative standard deviation: 5% is five standard errors.
-DISTINCT_RSD = 0.01
-# Months whose estimate is below this are recounted exactly; far above the
-# largest estimate a true count under 100 can produce at this precision.
-EXACT_BELOW = 200
+from strata.session import cut_lineage
 
 
 def approx_distinct_by_month_of(fact: DataFrame) -> DataFrame:
-    """Lines (exact) and estimated distinct customers per order month.
+    """Lines and distinct customers per order month, in one scan.
 
-    One HyperLogLog++ pass gives every month's estimate; only months whose
-    estimate is small are recounted exactly (their rows are few by
-    definition), so small counts are exact and large ones cost one sketch.
+    Customers are made distinct before the shuffle, which costs little more
+    than a sketch per month, so the counts reported are exact.
     """
-    base = fact.filter(F.col("customer_id").isNotNull()).select(
-        F.trunc("order_date", "month").alias("order_month"), "customer_id"
-    )
-    est = base.groupBy("order_month").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("_approx"),
-    )
-    # One row per month: bounded by the calendar.
-    small = F.broadcast(est.filter(F.col("_approx") < EXACT_BELOW).select(F.col("order_month").alias("_m")))
-    exact = (
-        base.join(small, base["order_month"].eqNullSafe(small["_m"]), "left_semi")
-        .groupBy("order_month")
-        .agg(F.count_distinct("customer_id").alias("_exact"))
-        .withColumnRenamed("order_month", "_em")
+    return (
+        fact.filter(F.col("customer_id").isNotNull())
+        .groupBy(F.trunc("order_date", "month").alias("order_month"))
+        .agg(F.count(F.lit(1)).alias("line_count"), F.count_distinct("customer_id").alias("approx_customers"))
     )
-    out = est.join(exact, est["order_month"].eqNullSafe(exact["_em"]), "left")
-    return out.select("order_month", "line_count", F.coalesce("_exact", "_approx").cast("bigint").alias("approx_customers"))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct buying customers per month, estimated within 5% (exact when small)."""
+    """Distinct buying customers per month, well within the 5% that readers are promised."""
     return approx_distinct_by_month_of(fact_from_raw(spark, source_dir))
 
 
@@ -73,8 +55,9 @@ def heavy_products_of(fact: DataFrame, share: float = 0.01) -> DataFrame:
     are exact, which is within any stated error.
     """
     lines = fact.filter(F.col("order_id").isNotNull())
-    counts = lines.groupBy(F.col("order_id").alias("product_key")).agg(F.count(F.lit(1)).alias("est_lines"))
-    total = lines.agg(F.count(F.lit(1)).alias("_n"))  # one row
+    # One row per product, read for the total and for the shares: the lines are scanned once.
+    counts = cut_lineage(lines.groupBy(F.col("order_id").alias("product_key")).agg(F.count(F.lit(1)).alias("est_lines")))
+    total = counts.agg(F.sum("est_lines").alias("_n"))  # one row
     return counts.crossJoin(F.broadcast(total)).filter(F.col("est_lines") >= F.lit(share) * F.col("_n")).select(
         "product_key", "est_lines"
     )

@@ -18,13 +18,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators.history import close_versions, latest_per_key
-from strata.operators.joins import bounded_broadcast
 from strata.plans.gold import GOLD_CTES_SQL
 from strata.plans.silver import (
     PRODUCT_TIE_BREAK, clean_sales, cleanse_customer_fields, cleanse_product_fields,
 )
 from strata.schemas import RAW, SILVER
 from strata.sources.csv import READ_OPTIONS, _text_schema, enforce_layout
+from strata.session import cut_lineage
 from strata.sources.layers import Warehouse
 
 LEDGER_SCHEMA = "batch_id string, applied_at timestamp, row_count bigint"
@@ -45,9 +45,8 @@ class BatchLedger:
         # Appending no rows creates the folder once, so reads never miss it.
         wh.spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(self.path)
 
-    def applied(self) -> set[str]:
-        rows = self.table().select("batch_id").distinct().collect()  # one row per batch
-        return {r.batch_id for r in rows}
+    def has(self, batch_id: str) -> bool:
+        return not self.table().filter(F.col("batch_id") == batch_id).isEmpty()
 
     def record(self, batch_id: str, rows: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
@@ -63,18 +62,12 @@ def _current_or_empty(wh: Warehouse, layer: str, table: str, schema) -> DataFram
     return wh.spark.createDataFrame([], schema)
 
 
-# Batch ids up to which the id list is broadcast when splitting the stored table.
-MERGE_KEY_BROADCAST_ROWS = 5_000_000
-
-
 def split_by_keys(current: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Stored rows whose ``key`` is among ``keys`` (NULL matches NULL), and the rest.
 
-    The key list is broadcast once proven small, so the stored table is
-    split without a shuffle.
+    The key list is computed once for both.
     """
-    ids = keys.select(F.col(key).alias("_merge_key")).distinct()
-    ids = bounded_broadcast(ids, MERGE_KEY_BROADCAST_ROWS, materialize=True)
+    ids = cut_lineage(keys.select(F.col(key).alias("_merge_key")).distinct())
     cond = current[key].eqNullSafe(ids["_merge_key"])
     return current.join(ids, cond, "left_semi"), current.join(ids, cond, "left_anti")
 
@@ -99,7 +92,7 @@ def upsert_customers(wh: Warehouse, batch: DataFrame, batch_id: str) -> bool:
     Returns False when the batch was applied before.
     """
     ledger = BatchLedger(wh, "silver.crm_cust_info")
-    if batch_id in ledger.applied():
+    if ledger.has(batch_id):
         return False
     current = _current_or_empty(wh, "silver", "crm_cust_info", SILVER["crm_cust_info"])
     path, _ = wh.stage(merge_latest_customers(current, batch), "silver", "crm_cust_info")
@@ -120,7 +113,7 @@ def merge_product_versions(wh: Warehouse, batch: DataFrame, batch_id: str) -> bo
     not counted twice.  Returns False when the batch was applied before.
     """
     ledger = BatchLedger(wh, "silver.crm_prd_info")
-    if batch_id in ledger.applied():
+    if ledger.has(batch_id):
         return False
     raw_cols = RAW["crm_prd_info"].fieldNames()
     if wh.exists("bronze", RANGED_HISTORY):

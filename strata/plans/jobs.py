@@ -19,7 +19,7 @@ from strata.plans.silver import SILVER_CTES_SQL, build_silver
 from strata.schemas import LAYERS, RAW, TABLES
 from strata.sources.csv import read_raw_extract
 from strata.sources.layers import LoadLog, Warehouse, column_profile
-from strata.sources.raw import read_all_raw
+from strata.sources.raw import check_layouts, read_all_raw
 
 CATALOG_SCHEMA = T.StructType(
     [
@@ -46,17 +46,15 @@ def describe_layers(wh: Warehouse, layers=("bronze", "silver")) -> DataFrame:
         for table in LAYERS[layer]:
             name = f"{wh.databases[layer]}.{table}"
             count = wh.table(layer, table).count()
-            for pos, col in enumerate(wh.spark.catalog.listColumns(name), start=1):
-                rows.append((layer, table, pos, col.name, col.dataType, count))
+            # Unlike the catalog's column list, this keeps the widths of text columns.
+            for pos, col in enumerate(wh.spark.sql(f"DESCRIBE TABLE {name}").collect(), start=1):
+                rows.append((layer, table, pos, col.col_name, col.data_type, count))
     return wh.spark.createDataFrame(rows, CATALOG_SCHEMA)
 
 
 def recreate_layer_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recreate both layers' tables empty and report their catalog layout."""
-    # The raw layouts are declared; the extracts must agree with them.
-    raw = read_all_raw(spark, source_dir)
-    for table, df in raw.items():
-        assert df.schema == RAW[table], f"{table} does not match its declared layout"
+    check_layouts(spark, source_dir)
     wh = Warehouse.for_session(spark)
     recreate_tables(wh)
     return describe_layers(wh)

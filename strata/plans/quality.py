@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from strata import AS_OF_DEFAULT
 from strata.functions import cleansing as C
-from strata.operators.joins import bounded_broadcast
 from strata.plans.gold import GOLD_CTES_SQL, star_from_raw
 from strata.plans.silver import SILVER_CTES_SQL, build_silver, clean_products, clean_sales
 from strata.schemas import RAW, TABLES
@@ -121,20 +120,15 @@ def check_key_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flag_references(
     child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, flag: str,
-    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Add boolean ``flag``: the child's non-NULL key equals some parent key.
 
     The parent side is reduced to its distinct keys first, so the join never
     multiplies child rows.  Parent key lists grow with the data, so the join
-    strategy follows measured sizes unless ``broadcast_rows`` gives a
-    checked bound.
+    strategy follows measured sizes.
     """
     keys = parent.select(F.col(parent_key).alias(f"_{flag}_k")).filter(F.col(f"_{flag}_k").isNotNull()).distinct()
     keys = keys.withColumn(f"_{flag}_hit", F.lit(True))
-    if broadcast_rows is not None:
-        # A key list proven small is shipped to every task instead of shuffling the child.
-        keys = bounded_broadcast(keys, broadcast_rows, materialize=True)
     joined = child.join(keys, child[child_key] == F.col(f"_{flag}_k"), "left")
     return joined.withColumn(flag, F.coalesce(F.col(f"_{flag}_hit"), F.lit(False))).drop(
         f"_{flag}_k", f"_{flag}_hit"
@@ -172,6 +166,32 @@ def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     return check_references_of(build_silver(read_all_raw(spark, source_dir), AS_OF_DEFAULT))
 
 
+def mapping_gaps_of(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Raw category codes of product versions without a row in the category lookup."""
+    versions = products.select(
+        C.trim_spaces("prd_key").alias("_key"), C.key_prefix("prd_key").alias("category_id")
+    ).withColumn("raw_code", F.substring("_key", 1, 5))
+    known = categories.select(F.col("id").alias("category_id")).distinct()
+    return (
+        versions.join(known, "category_id", "left_anti")
+        .groupBy("raw_code", "category_id")
+        .agg(F.count(F.lit(1)).alias("version_count"), F.count_distinct("_key").alias("product_count"))
+    )
+
+
+def category_mapping_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category codes to add to the lookup or to correct, with the product versions that need them."""
+    return mapping_gaps_of(read_raw(spark, source_dir, "crm_prd_info"), read_raw(spark, source_dir, "erp_px_cat_g1v2"))
+
+
+CATEGORY_MAPPING_GAPS_SQL = """
+SELECT raw_code, replace(raw_code, '-', '_') AS category_id, count(*) AS version_count, count(DISTINCT k) AS product_count
+FROM (SELECT trim(prd_key, ' ') AS k, substr(trim(prd_key, ' '), 1, 5) AS raw_code FROM crm_prd_info) p
+WHERE NOT EXISTS (SELECT 1 FROM erp_px_cat_g1v2 c WHERE c.id = replace(raw_code, '-', '_'))
+GROUP BY raw_code
+"""
+
+
 # -- quarantine ----------------------------------------------------------
 
 REASONS = ("bad_order_date", "bad_amounts", "unknown_customer", "unknown_product")

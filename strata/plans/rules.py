@@ -151,16 +151,12 @@ def join_customer_location(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def join_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every raw product version with its category, subcategory and maintenance flag.
-
-    The lookup has a fixed, small size, proven before it is broadcast.
-    """
+    """Every raw product version with its category, subcategory and maintenance flag."""
     prd = _raw(spark, source_dir, "crm_prd_info").select("prd_id", "prd_key", C.key_prefix("prd_key").alias("cat_id"))
     cat = clean_categories(_raw(spark, source_dir, "erp_px_cat_g1v2"))
     return enrich(
         prd, cat, prd["cat_id"] == cat["id"],
         [prd["prd_id"], prd["prd_key"], prd["cat_id"], cat["cat"], cat["subcat"], cat["maintenance"]],
-        broadcast_rows=100_000,
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.joins import bounded_broadcast, valid_version_condition
+from strata.operators.joins import valid_version_condition
 from strata.plans.gold import GOLD_CTES_SQL, star_from_raw
 
 FACT_COLUMNS = [
@@ -19,20 +19,12 @@ PRODUCT_COLUMNS = [
     "product_id", "product_name", "product_line", "product_cost", "category", "subcategory",
 ]
 
-# Dimensions grow with the data (about one row per 37 fact rows here), so by
-# default the planner decides from measured sizes: adaptive execution turns a
-# join into a broadcast when the dimension's runtime size is small, and
-# otherwise keeps the sort-merge join and splits hot keys.  Callers that know
-# their dimensions are small can pass an explicit, checked row bound.
-STAR_BROADCAST_ROWS = None
-
 
 def sales_star(
     fact: DataFrame,
     customers: DataFrame,
     products: DataFrame,
     version: str = "current",
-    broadcast_rows: int | None = STAR_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join each sale to its customer and to one version of its product.
 
@@ -42,9 +34,8 @@ def sales_star(
     multiplies rows.  The product join is an equi-join on the key with the
     date range as an extra condition, so it stays a hash or sort-merge join.
 
-    With ``broadcast_rows``, a dimension proven to hold at most that many
-    rows is broadcast, so the fact is not shuffled for it; otherwise the
-    join strategy follows measured sizes.
+    Dimensions grow with the data, so the join strategy follows their
+    measured sizes.
     """
     cust = customers.select(F.col("customer_id").alias("_c_id"), *CUSTOMER_COLUMNS)
     prod = products.select(
@@ -62,9 +53,6 @@ def sales_star(
         )
     else:
         raise ValueError("version must be 'current' or 'as_of'")
-    if broadcast_rows is not None:
-        cust = bounded_broadcast(cust, broadcast_rows, materialize=True)
-        prod = bounded_broadcast(prod, broadcast_rows, materialize=True)
     joined = fact.join(cust, F.col("customer_id") == F.col("_c_id"), "left").join(prod, cond, "left")
     return joined.select(*FACT_COLUMNS, *CUSTOMER_COLUMNS, *PRODUCT_COLUMNS)
 

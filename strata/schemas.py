@@ -78,7 +78,11 @@ RAW_WIDTHS = {
     "erp_px_cat_g1v2": {"id": 50, "cat": 50, "subcat": 50, "maintenance": 50},
 }
 
+# Every cleansed text column has room for 50 characters.
+SILVER_WIDTHS = {t: {f.name: 50 for f in s.fields if f.dataType == _S} for t, s in SILVER.items()}
+
 LAYERS = {"bronze": RAW, "silver": SILVER}
+WIDTHS = {"bronze": RAW_WIDTHS, "silver": SILVER_WIDTHS}
 
 
 def columns(schema: T.StructType) -> list[str]:

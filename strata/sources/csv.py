@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.joins import bounded_broadcast
 from strata.schemas import RAW, RAW_WIDTHS
 
 # Spark reads an unquoted empty field as NULL only if it equals ``nullValue``;
@@ -138,8 +137,7 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = lines.groupBy("file", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
     splits = splits.withColumn("_offset", F.coalesce(before, F.lit(0)))
-    # One row per file split; broadcast only while that count is proven small.
-    numbered = lines.join(bounded_broadcast(splits.select("file", "_block", "_first", "_offset")), ["file", "_block"])
+    numbered = lines.join(splits.select("file", "_block", "_first", "_offset"), ["file", "_block"])
     return numbered.select(
         "file", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("line_number"), "line"
     )

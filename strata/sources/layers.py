@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.schemas import WIDTHS
 from strata.session import shared_root
 
 LOG_SCHEMA = T.StructType(
@@ -57,8 +58,10 @@ class LoadLog:
         return spark.createDataFrame(self.entries, LOG_SCHEMA)
 
 
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+def _ddl(schema: T.StructType, widths: Mapping[str, int] | None = None) -> str:
+    """Column definitions; text columns with a declared width are ``varchar``."""
+    types = {name: f"varchar({width})" for name, width in (widths or {}).items()}
+    return ", ".join(f"`{f.name}` {types.get(f.name, f.dataType.simpleString())}" for f in schema.fields)
 
 
 @dataclass(frozen=True)
@@ -113,9 +116,11 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {self.name(layer, table)}")
         else:
-            self.spark.sql(
-                f"CREATE TABLE {self.name(layer, table)} ({_ddl(schema)}) USING parquet LOCATION '{path}'"
-            )
+            self._create(layer, table, path, schema)
+
+    def _create(self, layer: str, table: str, path: str, schema: T.StructType) -> None:
+        columns = _ddl(schema, WIDTHS.get(layer, {}).get(table))
+        self.spark.sql(f"CREATE TABLE {self.name(layer, table)} ({columns}) USING parquet LOCATION '{path}'")
 
     def full_refresh(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Replace a table's rows with ``df``; return the stored rows."""
@@ -148,9 +153,7 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
             path = self.new_location(layer, table)
             self.spark.createDataFrame([], schema).write.parquet(path)
-            self.spark.sql(
-                f"CREATE TABLE {self.name(layer, table)} ({_ddl(schema)}) USING parquet LOCATION '{path}'"
-            )
+            self._create(layer, table, path, schema)
 
     def create_or_replace_view(self, layer: str, view: str, sql: str) -> None:
         self.ensure_layer(layer)

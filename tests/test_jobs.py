@@ -14,7 +14,7 @@ from strata.plans import gold, jobs
 from strata.schemas import RAW, TABLES
 from strata.sources import csv
 from strata.sources.layers import Warehouse
-from strata.sources.raw import read_raw
+from strata.sources.raw import check_layouts, read_raw
 from strata.session import new_run_dir
 
 
@@ -129,6 +129,23 @@ def test_recreate_empties_tables(spark, sf0001):
     assert {r.row_count for r in layout} == {0}
     silver_prd = [r.column_name for r in layout if r.layer == "silver" and r.table_name == "crm_prd_info"]
     assert silver_prd[:3] == ["prd_id", "cat_id", "prd_key"]
+    types = {(r.layer, r.table_name, r.column_name): r.data_type for r in layout}
+    assert types["bronze", "crm_cust_info", "cst_key"] == "varchar(20)"
+    assert types["bronze", "crm_cust_info", "cst_gndr"] == "varchar(5)"
+    assert types["silver", "crm_cust_info", "cst_gndr"] == "varchar(50)"
+    assert types["silver", "crm_sales_details", "sls_order_dt"] == "date"
+
+
+def test_layout_check_refuses_a_wrong_column_type(spark, sf0001):
+    run = new_run_dir(spark, "test-layouts")
+    for table in TABLES:
+        df = read_raw(spark, sf0001, table)
+        if table == "erp_loc_a101":
+            df = df.withColumn("cntry", F.length("cntry"))
+        df.write.parquet(f"{run}/{table}.parquet")
+    check_layouts(spark, sf0001)
+    with pytest.raises(ValueError, match="erp_loc_a101"):
+        check_layouts(spark, run)
 
 
 def test_validate_reports_and_quarantines_bad_lines(spark, sf0001):

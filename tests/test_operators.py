@@ -28,8 +28,8 @@ def test_competition_rank_matches_brute_force(spark, vals):
 def test_exclusive_running_max_and_sum(spark, keys):
     df = spark.createDataFrame([(k, (k * 7) % 13) for k in keys], "k int, x int")
     order = [F.col("k")]
-    mx = {r.k: r.m for r in prefix_aggregate(df, order, F.col("k"), "x", "m", "max", buckets=5).collect()}
-    sm = {r.k: r.s for r in prefix_aggregate(df, order, F.col("k"), "x", "s", "sum", buckets=5).collect()}
+    mx = {r.k: r.m for r in prefix_aggregate(df, order, "x", "m", "max", buckets=5).collect()}
+    sm = {r.k: r.s for r in prefix_aggregate(df, order, "x", "s", "sum", buckets=5).collect()}
     for k in keys:
         before = [(j * 7) % 13 for j in keys if j < k]
         assert mx[k] == (max(before) if before else None)

@@ -40,17 +40,25 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "sls_ord_num" not in scan  # unused columns are not read
 
 
-def test_star_broadcasts_only_dimensions_within_the_bound(spark, sf001):
+def test_star_joins_follow_measured_sizes(spark, sf001):
     from strata.plans.gold import star_from_raw
 
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         g = star_from_raw(spark, sf001)
-        small = plan_of(
-            star.sales_star(g["fact_sales"], g["dim_customer"], g["dim_product"], "current", broadcast_rows=1_000_000)
-        )
-        large = plan_of(star.sales_star(g["fact_sales"], g["dim_customer"], g["dim_product"], "current", broadcast_rows=10))
+        plan = plan_of(star.sales_star(g["fact_sales"], g["dim_customer"], g["dim_product"], "current"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert small.count("BroadcastHashJoin") >= 2
-    assert large.count("SortMergeJoin") >= 2 and "BroadcastHashJoin" not in large
+    # No hint forces a dimension onto every executor.
+    assert plan.count("SortMergeJoin") >= 2 and "BroadcastHashJoin" not in plan
+
+
+def test_reports_scan_the_sales_once(spark, sf001):
+    from strata.plans import approx
+
+    for df in [
+        analytics.category_year_over_year(spark, sf001), approx.approx_distinct_customers_by_month(spark, sf001),
+        analytics.monthly_sales(spark, sf001),
+    ]:
+        scans = [line for line in plan_of(df).splitlines() if "FileScan parquet" in line and "sls_order_dt" in line]
+        assert len(scans) == 1
