@@ -159,7 +159,8 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     # A path is a repeat everywhere but in its owner; there, only the windows that an even smaller id has.
     whole = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("windows")) - 1
-    settled = owned.join(masks, ["kmer", "path"], "left").where("mask is not null or last > own.doc")
+    # Stored, so that the join below can split a path that very many documents have.
+    settled = stored(owned.join(masks, ["kmer", "path"], "left").where("mask is not null or last > own.doc"), "substrings")
     return (
         paths.join(settled, ["kmer", "path"])
         .select("doc", "start", F.when(F.col("own.doc") < F.col("doc"), whole).otherwise(F.col("mask")).alias("mask"))
