@@ -51,6 +51,14 @@ class LatestCustomersWriter:
         return spark.read.schema(SILVER["crm_cust_info"]).parquet(path)
 
     def __call__(self, updates: DataFrame, epoch_id: int) -> None:
+        # Read for the ids and for the rows: the aggregation upstream runs once.
+        winners = updates.persist()
+        try:
+            self._replace(winners, epoch_id)
+        finally:
+            winners.unpersist()
+
+    def _replace(self, updates: DataFrame, epoch_id: int) -> None:
         spark = updates.sparkSession
         # A replayed batch builds on the version before it, never on its own output.
         current = self.table(spark, below=epoch_id)
