@@ -10,7 +10,6 @@ harmless.
 from __future__ import annotations
 
 import datetime as dt
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.operators.history import close_versions, latest_per_key
 from strata.plans.gold import GOLD_CTES_SQL
 from strata.plans.silver import (
-    PRODUCT_TIE_BREAK, clean_sales, cleanse_customer_fields, cleanse_product_fields,
+    PRODUCT_TIE_BREAK, cleanse_customer_fields, cleanse_product_fields,
 )
 from strata.schemas import RAW, SILVER
 from strata.sources.csv import READ_OPTIONS, _text_schema, enforce_layout
 from strata.session import cut_lineage
 from strata.sources.layers import Warehouse
+from strata.streaming.sales import start_appending
 
 LEDGER_SCHEMA = "batch_id string, applied_at timestamp, row_count bigint"
 
@@ -158,48 +158,21 @@ def start_sales_ingest(
     *,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-) -> list[StreamingQuery]:
-    """Start the raw and the cleansed append of new sales extract files.
+) -> StreamingQuery:
+    """Append new sales extract files to the raw and the cleansed sales table.
 
-    Each is a file-source to file-sink stream: the source's checkpoint
-    remembers which files were read and the sink's commit log makes every
-    micro-batch visible exactly once, so a stop at any point and a restart
-    neither skips nor repeats a file.  Repeated lines inside a file are kept.
+    The source's checkpoint remembers which files were read, and a replayed
+    micro-batch replaces itself, so a stop at any point and a restart neither
+    skip nor repeat a file.  Repeated lines inside a file are kept.
     """
-    spark = wh.spark
-    targets = {
-        "bronze": lambda df: df,
-        "silver": clean_sales,
-    }
-    queries = []
-    for layer, transform in targets.items():
-        out = f"{wh.root}/{layer}/crm_sales_details_incremental"
-        writer = (
-            transform(sales_extract_stream(spark, landing, max_files_per_trigger))
-            .writeStream.format("parquet")
-            .option("path", out)
-            .option("checkpointLocation", f"{wh.root}/_checkpoints/{layer}_sales_ingest")
-            .queryName(f"{layer}_sales_ingest_{int(time.time() * 1000)}")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
-        queries.append(writer.start())
-    return queries
+    lines = sales_extract_stream(wh.spark, landing, max_files_per_trigger)
+    return start_appending(wh, lines, "extracts", f"{wh.root}/_checkpoints/sales_extracts", available_now=available_now)
 
 
 def append_sales_extracts(wh: Warehouse, landing: str, max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Load every not yet loaded extract file under ``landing``; return raw and cleansed tables."""
-    for q in start_sales_ingest(wh, landing, max_files_per_trigger=max_files_per_trigger):
-        q.awaitTermination()
-    return incremental_sales_tables(wh)
-
-
-def incremental_sales_tables(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """The raw and cleansed sales tables fed by ``start_sales_ingest``."""
-    spark = wh.spark
-    return (
-        spark.read.schema(RAW["crm_sales_details"]).parquet(f"{wh.root}/bronze/crm_sales_details_incremental"),
-        spark.read.schema(SILVER["crm_sales_details"]).parquet(f"{wh.root}/silver/crm_sales_details_incremental"),
-    )
+    start_sales_ingest(wh, landing, max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    return wh.table("bronze", "crm_sales_details"), wh.table("silver", "crm_sales_details")
 
 
 # -- exports -------------------------------------------------------------------

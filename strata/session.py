@@ -68,3 +68,14 @@ def cut_lineage(df):
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, purpose: str):
+    """``df`` written as Parquet to the shared folder and read back.
+
+    For results that are read several times: the work behind them is done
+    once, and a lost executor costs no more than a second read.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -73,6 +73,8 @@ class Warehouse:
     databases: Mapping[str, str] = field(
         default_factory=lambda: {"bronze": "bronze", "silver": "silver", "gold": "gold"}
     )
+    # Folders that this object has written.
+    written: list[str] = field(default_factory=list, compare=False, repr=False)
 
     @classmethod
     def for_session(cls, spark: SparkSession, root: str | None = None, **databases: str) -> Warehouse:
@@ -97,7 +99,9 @@ class Warehouse:
 
     # -- storage ---------------------------------------------------------
     def new_location(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{layer}/{table}/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
+        self.written.append(path)
+        return path
 
     def stage(self, df: DataFrame, layer: str, table: str) -> tuple[str, int]:
         """Write ``df`` to a new folder; return the folder and the rows written."""
@@ -120,7 +124,25 @@ class Warehouse:
 
     def _create(self, layer: str, table: str, path: str, schema: T.StructType) -> None:
         columns = _ddl(schema, WIDTHS.get(layer, {}).get(table))
-        self.spark.sql(f"CREATE TABLE {self.name(layer, table)} ({columns}) USING parquet LOCATION '{path}'")
+        # Appended batches lie in subfolders of the table's folder.
+        self.spark.sql(
+            f"CREATE TABLE {self.name(layer, table)} ({columns}) USING parquet "
+            f"OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'")
+
+    def location(self, layer: str, table: str) -> str:
+        """The folder that holds the table's current rows."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}")
+        return described.where("col_name = 'Location'").first()["data_type"]
+
+    def append_batch(self, df: DataFrame, layer: str, table: str, batch: str) -> DataFrame:
+        """Add ``df`` to the table as the batch of that name; return the stored batch.
+
+        A batch written again replaces itself, so a replay adds nothing.
+        """
+        path = f"{self.location(layer, table)}/{batch}"
+        df.write.mode("overwrite").parquet(path)
+        self.spark.sql(f"REFRESH TABLE {self.name(layer, table)}")
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def full_refresh(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Replace a table's rows with ``df``; return the stored rows."""
@@ -155,6 +177,24 @@ class Warehouse:
             self.spark.createDataFrame([], schema).write.parquet(path)
             self._create(layer, table, path, schema)
 
+    def _files(self, path: str):
+        """The folder as Hadoop sees it, with its file system."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return folder, folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    def older_versions(self, layer: str, table: str) -> list[str]:
+        """Folders of the table that no longer hold its current rows."""
+        folder, files = self._files(f"{self.root}/{layer}/{table}")
+        current = self.location(layer, table).rsplit("/", 1)[1]
+        return [f"{self.root}/{layer}/{table}/{f.getPath().getName()}"
+                for f in files.listStatus(folder) if f.getPath().getName() != current]
+
+    def delete_own_versions(self, layer: str, table: str) -> None:
+        """Delete the older versions that this object has written, and no others."""
+        for path in set(self.older_versions(layer, table)).intersection(self.written):
+            folder, files = self._files(path)
+            files.delete(folder, True)
+
     def create_or_replace_view(self, layer: str, view: str, sql: str) -> None:
         self.ensure_layer(layer)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} AS {sql}")

@@ -8,7 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.plans.gold import FACT_SALES_SQL
 from strata.plans.silver import clean_sales
-from strata.schemas import RAW
+from strata.schemas import LAYERS, RAW
+from strata.sources.layers import Warehouse
+
+SALES = "crm_sales_details"
 
 DAILY_TOTALS_SCHEMA = (
     "order_date date, total_sales bigint, total_quantity bigint, line_count bigint, order_count bigint"
@@ -27,29 +30,44 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
 
 
+def start_appending(
+    wh: Warehouse, lines: DataFrame, source: str, checkpoint: str, *, available_now: bool = True
+) -> StreamingQuery:
+    """Append a stream of raw order lines to the raw and the cleansed sales table.
+
+    Each micro-batch becomes a batch of both tables, named after ``source``
+    and its number, so every source needs a name and a checkpoint of its own.
+    Both tables keep what they held.  Rebuild them only while no stream is
+    stopped inside a micro-batch: a replay knows its own batch alone.
+    """
+    for layer, layouts in LAYERS.items():
+        if not wh.exists(layer, SALES):
+            wh.recreate_tables(layer, {SALES: layouts[SALES]})
+
+    def append(batch: DataFrame, epoch: int) -> None:
+        name = f"{source}-{epoch}"
+        raw = wh.append_batch(batch, "bronze", SALES, name)
+        wh.append_batch(clean_sales(raw), "silver", SALES, name)
+
+    writer = lines.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
+
+
 def start_sales_to_silver(
-    spark: SparkSession,
+    wh: Warehouse,
     source: str,
-    target: str,
     checkpoint: str,
     *,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Cleanse arriving order lines and append them to ``target``.
+    """Cleanse order lines arriving as Parquet files and append them to the sales tables.
 
-    A file sink commits each micro-batch exactly once; with the checkpoint
-    a restart resumes after the last committed batch, so no line is lost or
-    written twice and repeated input lines are kept.
+    With the checkpoint a restart resumes after the last finished batch, so
+    no line is lost or written twice and repeated input lines are kept.
     """
-    cleansed = clean_sales(sales_stream(spark, source, max_files_per_trigger))
-    writer = (
-        cleansed.writeStream.format("parquet")
-        .option("path", target)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return _trigger(writer, available_now).start()
+    return start_appending(
+        wh, sales_stream(wh.spark, source, max_files_per_trigger), "lines", checkpoint, available_now=available_now)
 
 
 class DailyTotalsWriter:
@@ -192,4 +210,4 @@ def daily_totals_of(fact: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["sales_stream", "start_sales_to_silver", "DailyTotalsWriter", "start_daily_sales_totals", "daily_totals_of"]
+__all__ = ["sales_stream", "start_appending", "start_sales_to_silver", "DailyTotalsWriter", "start_daily_sales_totals", "daily_totals_of"]
