@@ -1,12 +1,10 @@
-"""Reading corpus tables, storing intermediate results, and numbering rows."""
+"""Reading corpus tables and numbering rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.session import new_run_dir
-
 # Numbering spreads each group over so many cells.
 GROUP_CELLS = 64
 
@@ -15,17 +13,6 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written as Parquet to the shared folder and read back.
-
-    For results that are read several times: the work behind them is done
-    once, and a lost executor costs no more than a second read.
-    """
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def number_rows(rows: DataFrame, group: str, order: list[Column], out: str, cells: int = GROUP_CELLS) -> DataFrame:
     """Add ``out``: 0, 1, 2, ... within each value of ``group``, without a gap.
 
