@@ -6,7 +6,9 @@ Names, keys and orders are made up for the tests.
 import datetime as dt
 import itertools
 import os
+import random
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,3 +154,28 @@ def test_companions_of_bought_products_are_recommended_first(spark):
     found = recommend.recommendations(spark.createDataFrame(rows, schema)).collect()
     assert [(r.rank, r.product_key) for r in sorted(found, key=lambda r: r.rank) if r.customer_id == 99] == [(1, "pegs"), (2, "cup")]
     assert {(r.customer_id, r.product_key) for r in found}.isdisjoint({(c, p) for _, p, c in rows})
+
+
+def test_recommendations_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "CELL_CUSTOMERS", 8)
+    monkeypatch.setattr(recommend, "CELL_PRODUCTS", 30)
+    pick = random.Random(5)
+    products = [f"p{k:02}" for k in range(90)]
+    orders = [(f"o{k}", k % 25, {products[0], *pick.sample(products, 12)}) for k in range(300)]
+    # One customer has all but four products, another only one that has no companion.
+    orders += [("most", 90, set(products[:86])), ("new", 91, {"alone"})]
+    found = recommend.recommendations(spark.createDataFrame(
+        [(o, p, c) for o, c, basket in orders for p in sorted(basket)], "order_number string, order_id string, customer_id long")).collect()
+    bought, ordered, together = {}, Counter(), Counter()
+    for _, c, basket in orders:
+        bought.setdefault(c, set()).update(basket)
+        ordered.update(basket)
+        together.update(itertools.permutations(basket, 2))
+    buyers = Counter(p for own in bought.values() for p in own)
+    alike = {(a, b): n / (ordered[a] * ordered[b]) ** 0.5 for (a, b), n in together.items() if n > 1}
+    for c, own in bought.items():
+        score = {p: round(sum(alike.get((p, q), 0) for q in own), 9) for p in buyers if p not in own}
+        best = sorted(score, key=lambda p: (-score[p], -buyers[p], p))[:10]
+        mine = sorted((r for r in found if r.customer_id == c), key=lambda r: r.rank)
+        assert [(r.rank, r.product_key, round(r.score, 9)) for r in mine] == [(k, p, score[p]) for k, p in enumerate(best, 1)]
+    assert Counter(r.customer_id for r in found)[90] == 5
