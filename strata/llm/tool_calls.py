@@ -1,6 +1,6 @@
 """Linking tool calls of conversations to their results.
 
-Calls and results meet in a hash join on conversation and call id.  A call may
+Calls and results meet in a join on conversation, call id and use of the id.  A call may
 take the result of another as an argument, written {"$call": id}; levels order
 the calls so that each comes after those it needs.  Arguments are checked
 against the tools' JSON schemas, and every call is written as canonical JSON:
@@ -13,7 +13,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.session import stored
@@ -77,33 +77,47 @@ def _check(schemas: dict[str, dict]):
     return F.pandas_udf(checked, CHECKED)
 
 
+def _needs(calls: DataFrame) -> DataFrame:
+    """(call_no, needed): the numbers of the calls whose results each call takes.
+
+    Of several uses of an id, the latest up to the call's own turn is meant, or
+    else the first.  A call that names its own id means the use before it.
+    """
+    asked = calls.select("conv_id", F.explode(F.array_distinct("needs")).alias("id"), "call.turn", "call_no", "call_id", "before")
+    made = calls.where("call_id is not null").select(
+        "conv_id", F.col("call_id").alias("id"), "call.turn", F.struct("use", F.col("call_no").alias("no")).alias("made"))
+    same_id = Window.partitionBy("conv_id", "id")
+    meant = F.coalesce(F.max("made").over(same_id.orderBy("turn")), F.min("made").over(same_id))["no"]
+    needed = F.when(F.col("id") == F.col("call_id"), F.coalesce("before", "call_no")).otherwise(meant)
+    return (
+        asked.unionByName(made, allowMissingColumns=True).withColumn("needed", needed)
+        .where("call_no is not null and needed is not null").select("call_no", "needed"))
+
+
 def _levels(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, level): 0 for calls that need no other, else one more than the highest needed.
+    """(call_no, level): 0 for calls that need no other, else one more than the highest needed.
 
     Each round settles the calls whose needs are settled, so rounds grow with
     the longest chain of calls.  Calls in or behind a circle get no level.
     """
-    needs = (
-        calls.select("conv_id", "call_id", F.explode(F.array_distinct("needs")).alias("needed"))
-        .join(calls.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"], "left_semi"))
-    waiting = stored(needs, "tool-calls")
-    first = calls.select("conv_id", "call_id").join(waiting, ["conv_id", "call_id"], "left_anti")
+    waiting = stored(_needs(calls), "tool-calls")
+    first = calls.select("call_no").join(waiting, "call_no", "left_anti")
     settled = new = stored(first.withColumn("level", F.lit(0)), "tool-calls")
     while not waiting.isEmpty() and not new.isEmpty():
-        known = settled.select("conv_id", F.col("call_id").alias("needed"), F.col("level").alias("below"))
+        known = settled.select(F.col("call_no").alias("needed"), F.col("level").alias("below"))
         new = stored(
-            waiting.join(known, ["conv_id", "needed"], "left").groupBy("conv_id", "call_id")
+            waiting.join(known, "needed", "left").groupBy("call_no")
             .agg(F.bool_and(F.col("below").isNotNull()).alias("ready"), (F.max("below") + 1).alias("level"))
             .where("ready").drop("ready"), "tool-calls")
-        waiting = stored(waiting.join(new, ["conv_id", "call_id"], "left_anti"), "tool-calls")
+        waiting = stored(waiting.join(new, "call_no", "left_anti"), "tool-calls")
         settled = settled.unionByName(new)
     return settled
 
 
 def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """A row per call id of each conversation, and per result without a call.
+    """A row per call of each conversation, and per result without a call.
 
-    ``messages`` has (conv_id, turn, text, tool_calls, tool_call_id);
+    ``messages`` has (conv_id, turn, role, text, tool_calls, tool_call_id);
     ``tool_calls`` is an array of (id, name, arguments).  ``schemas`` has the
     JSON schema of each tool's arguments.
 
@@ -111,28 +125,35 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     record).  Ordered by level and turn, the calls of a conversation come after
     all they need; a call in a circle has no level.  Status is ``linked``,
     ``unanswered``, ``early`` (the result comes before the call) or ``orphan``
-    (a result without a call).  Where an id is used again, the first use counts
-    and ``errors`` says so.  Calls and results without an id are left out of
-    linking and count as unanswered or orphan, one row per conversation.
+    (a result without a call).  Where an id is used again, its n-th call, by
+    turn and position, takes its n-th result, and ``errors`` of the later calls
+    says so.  Calls and results without an id cannot be linked: each is a row
+    that counts as unanswered or orphan.
     """
-    calls = (
+    same_id = Window.partitionBy("conv_id", "call_id")
+    in_turn = same_id.orderBy("call")
+    calls = stored(
         messages.select("conv_id", "turn", F.posexplode("tool_calls").alias("at", "call"))
-        .groupBy("conv_id", F.col("call.id").alias("call_id"))
-        .agg(F.min(F.struct("turn", "at", "call.name", "call.arguments")).alias("call"), F.count("*").alias("uses"))
+        .select("conv_id", F.col("call.id").alias("call_id"), F.struct("turn", "at", "call.name", "call.arguments").alias("call"))
+        .withColumn("use", F.row_number().over(in_turn))
         .withColumn("needs", F.coalesce(F.regexp_extract_all("call.arguments", F.lit(NEEDED), F.lit(1)), F.array().cast("array<string>")))
-    )
-    calls = stored(calls, "tool-calls")
-    answered = F.struct("turn", F.col("text").alias("result"))
-    results = messages.where("role = 'tool'").groupBy("conv_id", F.col("tool_call_id").alias("call_id")).agg(F.min(answered).alias("answer"))
-    linked = calls.join(results, ["conv_id", "call_id"], "full").join(_levels(calls), ["conv_id", "call_id"], "left")
+        # Stored, so that the numbers stay as they are.
+        .withColumn("call_no", F.monotonically_increasing_id()), "tool-calls")
+    calls = stored(calls.withColumn("before", F.lag("call_no").over(same_id.orderBy("use"))), "tool-calls")
+    results = (
+        messages.where("role = 'tool'")
+        .select("conv_id", F.col("tool_call_id").alias("call_id"), F.struct("turn", F.col("text").alias("result")).alias("answer"))
+        .withColumn("use", F.row_number().over(same_id.orderBy("answer"))))
+    linked = calls.join(_levels(calls), "call_no", "left").join(results, ["conv_id", "call_id", "use"], "full")
     status = (
         F.when(F.col("call").isNull(), "orphan").when(F.col("answer").isNull(), "unanswered")
         .when(F.col("answer.turn") <= F.col("call.turn"), "early").otherwise("linked"))
     checked = linked.withColumn(
         "checked", _check(schemas)("call_id", "call.name", "call.arguments", "answer.result"))
     none = F.array().cast("array<string>")
+    again = F.col("call_id").isNotNull() & (F.col("use") > 1)
     errors = F.when(F.col("call").isNull(), none).otherwise(F.concat(
-        "checked.errors", F.when(F.col("uses") > 1, F.array(F.lit("id used again"))).otherwise(none)))
+        "checked.errors", F.when(again, F.array(F.lit("id used again"))).otherwise(none)))
     return checked.select(
         "conv_id", "call_id", "level", F.col("call.turn").alias("call_turn"), F.col("answer.turn").alias("result_turn"),
         status.alias("status"), errors.alias("errors"), F.col("checked.record").alias("record"))

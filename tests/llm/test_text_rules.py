@@ -109,6 +109,23 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert link_tool_calls(messages.limit(0), schema).count() == 0
 
 
+def test_every_use_of_a_call_id_is_kept(spark):
+    # Made-up chat turns: an id used three times, one that names itself, and calls and results without an id.
+    needs = json.dumps({"q": {"$call": "a"}})
+    rows = [("k", 1, "assistant", None, [("a", "find", "1"), (None, "find", "2"), (None, "find", needs)], None),
+            ("k", 2, "tool", "first", None, "a"), ("k", 3, "assistant", None, [("b", "find", needs), ("a", "find", needs)], None),
+            ("k", 4, "tool", "second", None, "a"), ("k", 5, "assistant", None, [("a", "find", "5")], None),
+            ("k", 6, "tool", "lost", None, None), ("k", 7, "tool", "lost", None, None)]
+    messages = spark.createDataFrame(
+        rows, "conv_id string, turn int, role string, text string, tool_calls array<struct<id: string, name: string, arguments: string>>, tool_call_id string")
+    found = link_tool_calls(messages, {"find": {}}).collect()
+    assert sorted((r.call_id or "", r.call_turn or 0, r.result_turn or 0, r.status, r.level, r.errors) for r in found if r.call_id) == [
+        ("a", 1, 2, "linked", 0, []), ("a", 3, 4, "linked", 1, ["id used again"]), ("a", 5, 0, "unanswered", 0, ["id used again"]),
+        ("b", 3, 0, "unanswered", 2, [])]
+    assert sorted((r.status, r.call_turn or r.result_turn, r.level or 0, json.loads(r.record)["result"] or "") for r in found if not r.call_id) == [
+        ("orphan", 6, 0, "lost"), ("orphan", 7, 0, "lost"), ("unanswered", 1, 0, ""), ("unanswered", 1, 1, "")]
+
+
 def test_schema_rules():
     schema = {"type": "array", "items": {"type": ["integer", "null"], "minimum": 0, "maximum": 9}}
     assert schema_errors([1, None, 9], schema) == []
