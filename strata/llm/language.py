@@ -199,8 +199,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that are in no language: null or without a letter."""
+    """``docs`` without those that are in no language: null or without a letter.
+
+    Where no document teaches a language, all texts with a letter stay.
+    """
     model = fit(docs.where(~held_out(F.col("doc_id"))))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", labelled_by(model, F.col("text")))
     return found.where(F.col("_found.lang") != UNKNOWN).select(docs.columns)
 

@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from strata.llm.language import UNKNOWN, document_languages, fit
+from strata.llm.language import UNKNOWN, document_languages, fit, in_known_language
 from strata.llm.pages import extract_text, main_text
 from strata.llm.quality import binomial_tail, certified_cutoffs, judge, measured
 from strata.llm.tool_calls import canonical, link_tool_calls, schema_errors
@@ -75,6 +75,12 @@ def test_languages_of_mixed_odd_and_foreign_texts(spark):
     assert fit(spark.createDataFrame([], "doc_id long, text string, lang string")).label("word") == (UNKNOWN, 0.0, [])
 
 
+def test_texts_of_an_unlabelled_corpus_are_kept(spark):
+    texts = ["some words", "漢字", None, "", "12 ?!", "3 é"] * 4
+    docs = spark.createDataFrame([(k, text, None) for k, text in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in in_known_language(docs).collect()) == [k for k in range(24) if k % 6 in (0, 1, 5)]
+
+
 def test_main_text_of_pages(spark):
     body = "A sentence with commas, and words, long enough to read like an article of some length."
     page = f"""<!doctype html><html><head><title>No</title><script>var a="</p><p>no";</script></head><body>
