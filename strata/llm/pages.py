@@ -10,6 +10,7 @@ before anything is scored.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -42,18 +43,20 @@ BESIDE = re.compile(
 # A sibling is kept from this share of the best element's points on.
 SIBLING_SHARE = 0.2
 MAX_LINK_SHARE = 0.5
-DEPTH = 200
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "parts", "points", "out", "length", "links")
+    __slots__ = ("tag", "parent", "parts", "out", "in_link", "points", "length", "links", "own", "commas")
 
     def __init__(self, tag: str, parent: _Element | None, out: bool):
         self.tag, self.parent, self.out = tag, parent, out
+        self.in_link = tag == "a" or (parent is not None and parent.in_link)
         self.parts: list[_Element | str] = []
         self.points = 0.0
         # Characters of text, and of text in links.
         self.length = self.links = 0
+        # Characters and commas that count for the paragraph around or at this element.
+        self.own = self.commas = 0
 
 
 class _Tree(HTMLParser):
@@ -62,7 +65,9 @@ class _Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.open = _Element("html", None, False)
-        self.depth = 0
+        # In page order, so every element comes after those around it.
+        self.elements = [self.root]
+        self.n_open: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
@@ -75,12 +80,13 @@ class _Tree(HTMLParser):
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         out = self.open.out or hidden or tag in NEVER_TEXT or bool(names and BESIDE.search(names))
         # A page's header is beside the article, an article's own header has its title.
-        out = out or (tag == "header" and not self._within({"article", "main"}))
+        out = out or (tag == "header" and not (self.n_open["article"] or self.n_open["main"]))
         element = _Element(tag, self.open, out)
         self.open.parts.append(element)
-        if tag not in VOID and self.depth < DEPTH:
+        self.elements.append(element)
+        if tag not in VOID:
             self.open = element
-            self.depth += 1
+            self.n_open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -93,76 +99,65 @@ class _Tree(HTMLParser):
         if not self.open.out:
             self.open.parts.append(data)
 
-    def _within(self, tags: set[str]) -> bool:
-        at = self.open
-        while at is not None and at.tag not in tags:
-            at = at.parent
-        return at is not None
-
     def _close_within(self, tags: set[str], barrier: set[str]) -> None:
         """Close the innermost open element of ``tags``, unless one of ``barrier`` is inside of it."""
-        at, up = self.open, 0
-        while at.parent is not None and at.tag not in tags:
+        if not any(self.n_open[tag] for tag in tags):
+            return
+        at = self.open
+        while at.tag not in tags:
             if at.tag in barrier:
                 return
-            at, up = at.parent, up + 1
-        if at.parent is not None:
-            self.open, self.depth = at.parent, self.depth - up - 1
+            at = at.parent
+        while self.open is not at.parent:
+            self.n_open[self.open.tag] -= 1
+            self.open = self.open.parent
 
 
-def _blocks(element: _Element) -> list[str]:
+def _blocks(parts: list[_Element | str]) -> list[str]:
     """Texts of the blocks in page order, white space turned into single spaces."""
     blocks: list[list[str]] = [[]]
-
-    def walk(at: _Element) -> None:
-        for part in at.parts:
-            if isinstance(part, str):
-                blocks[-1].append(part)
-            elif part.tag == "br":
-                blocks[-1].append(" ")
-            elif not part.out:
-                if part.tag in BLOCKS:
-                    blocks.append([])
-                walk(part)
-                if part.tag in BLOCKS:
-                    blocks.append([])
-
-    walk(element)
+    left = [(iter(parts), False)]
+    while left:
+        inside, is_block = left[-1]
+        part = next(inside, None)
+        if part is None:
+            left.pop()
+            if is_block:
+                blocks.append([])
+        elif isinstance(part, str):
+            blocks[-1].append(part)
+        elif part.tag == "br":
+            blocks[-1].append(" ")
+        elif not part.out:
+            if part.tag in BLOCKS:
+                blocks.append([])
+            left.append((iter(part.parts), part.tag in BLOCKS))
     return [text for text in (" ".join("".join(b).split()) for b in blocks) if text]
 
 
-def _measure(at: _Element, in_link: bool = False) -> tuple[int, int]:
-    """Scores all elements below; returns the characters and commas that ``at`` adds to its paragraph."""
-    own = commas = 0
-    for part in at.parts:
-        if isinstance(part, str):
-            size = len(part.strip())
-            own, commas = own + size, commas + part.count(",")
-            at.length, at.links = at.length + size, at.links + size * in_link
-        elif not part.out:
-            size, more = _measure(part, in_link or part.tag == "a")
-            own, commas = own + size, commas + more
-            at.length, at.links = at.length + part.length, at.links + part.links
-    if at.tag not in BLOCKS:
-        return own, commas
-    if own and at.parent is not None:
-        points = (1 + min(3.0, own / 100) + commas) * (1 - at.links / max(1, at.length))
-        # Text that stands in a container without a paragraph counts for the container itself.
-        to = at if at.tag in ("div", "article", "section", "main", "td") else at.parent
-        to.points += points
-        if to.parent is not None:
-            to.parent.points += points / 2
-    return 0, 0
-
-
-def _best(root: _Element) -> _Element:
-    best, left = root, [root]
-    while left:
-        at = left.pop()
-        if at.points > best.points:
-            best = at
-        left += [p for p in reversed(at.parts) if isinstance(p, _Element) and not p.out]
-    return best
+def _measure(elements: list[_Element]) -> None:
+    """Scores all elements, the innermost first."""
+    for at in reversed(elements):
+        if at.out:
+            continue
+        for part in at.parts:
+            if isinstance(part, str):
+                size = len(part.strip())
+                at.own, at.commas = at.own + size, at.commas + part.count(",")
+                at.length, at.links = at.length + size, at.links + size * at.in_link
+        around = at.parent
+        if around is None:
+            continue
+        around.length, around.links = around.length + at.length, around.links + at.links
+        if at.tag not in BLOCKS:
+            around.own, around.commas = around.own + at.own, around.commas + at.commas
+        elif at.own:
+            points = (1 + min(3.0, at.own / 100) + at.commas) * (1 - at.links / max(1, at.length))
+            # Text that stands in a container without a paragraph counts for the container itself.
+            to = at if at.tag in ("div", "article", "section", "main", "td") else around
+            to.points += points
+            if to.parent is not None:
+                to.parent.points += points / 2
 
 
 def main_text(html: str | None) -> str:
@@ -170,18 +165,18 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
-    _measure(tree.root)
-    best = _best(tree.root)
+    _measure(tree.elements)
+    best = max((e for e in tree.elements if not e.out), key=lambda e: e.points)
     if best.parent is None:
-        return "\n".join(_blocks(best))
-    around, kept = best.parent, _Element("div", None, False)
+        return "\n".join(_blocks(best.parts))
+    around, kept = best.parent, []
     for part in around.parts:
         if part is best:
-            kept.parts.append(part)
+            kept.append(part)
         elif isinstance(part, _Element) and not part.out:
             reads_alike = part.points >= SIBLING_SHARE * best.points or part.tag in HEADINGS | {"p", "header"}
             if part.length and reads_alike and part.links <= MAX_LINK_SHARE * part.length:
-                kept.parts.append(part)
+                kept.append(part)
     return "\n".join(_blocks(kept))
 
 

@@ -95,6 +95,13 @@ def test_main_text_of_pages(spark):
     assert [tuple(r) for r in rows.orderBy("id").collect()] == [(1, "<p>a", "a"), (2, None, "")]
 
 
+def test_parts_beside_the_article_are_left_out_at_any_depth():
+    inner = "<script>no</script><div><nav>no</nav></div><p>yes</p>"
+    assert main_text("<div>" * 300 + inner + "</div>" * 300) == "yes"
+    replies = "<div>" * 300 + "reply" + "</div>" * 300
+    assert main_text(f"<div><p>yes</p><div hidden>{replies}<p>no</p></div></div>") == "yes"
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Made-up chat turns: calls in a circle, without a result, with broken arguments, and a result without a call.
     schema = {"find": {"type": "object", "required": ["q"], "properties": {"q": {"type": "string"}}, "additionalProperties": False}}
