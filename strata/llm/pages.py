@@ -34,24 +34,32 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Opening one of these ends an open one of the same row.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 LISTS = {"ul", "ol", "dl", "table", "menu"}
-# Names in class, id and role that mark parts beside the article.
-BESIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alerts?|popup|modal|comments?|"
+# Names in class, id and role of parts beside the article.
+BESIDE = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alerts?|popup|modal|comments?|"
     r"disqus|replies|respond|sidebar|side|nav\w*|menu|breadcrumbs?|footer|masthead|share|sharing|social|related|"
-    r"recommended|newsletter|subscribe|signup|login|search|pagination|pager|toolbar|complementary|contentinfo)(?:$|[\s_-])",
-    re.IGNORECASE)
+    r"recommended|newsletter|subscribe|signup|login|search|pagination|pager|toolbar|complementary|contentinfo)")
+WHOLE_NAME = re.compile(rf"(?:^|\s){BESIDE}(?:$|\s)", re.IGNORECASE)
+PART_OF_NAME = re.compile(rf"(?:^|[\s_-]){BESIDE}(?:$|[\s_-])", re.IGNORECASE)
+# What a name such as has-sidebar leaves of an element's points: more than the half that the element around it gets.
+DOUBT = 0.75
 # A sibling is kept from this share of the best element's points on.
 SIBLING_SHARE = 0.2
 MAX_LINK_SHARE = 0.5
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "parts", "out", "in_link", "points", "length", "links", "own", "commas")
+    __slots__ = ("tag", "parent", "parts", "out", "in_link", "points", "length", "links", "own", "commas", "named", "doubtful")
 
     def __init__(self, tag: str, parent: _Element | None, out: bool):
         self.tag, self.parent, self.out = tag, parent, out
         self.in_link = tag == "a" or (parent is not None and parent.in_link)
         self.parts: list[_Element | str] = []
+        # Whether a whole name, or a part of one, is that of something beside the article.
+        self.named = self.doubtful = False
+        self.clear()
+
+    def clear(self) -> None:
         self.points = 0.0
         # Characters of text, and of text in links.
         self.length = self.links = 0
@@ -78,10 +86,12 @@ class _Tree(HTMLParser):
             self._close_within(ENDS[tag], LISTS)
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        out = self.open.out or hidden or tag in NEVER_TEXT or bool(names and BESIDE.search(names))
+        out = self.open.out or hidden or tag in NEVER_TEXT
         # A page's header is beside the article, an article's own header has its title.
         out = out or (tag == "header" and not (self.n_open["article"] or self.n_open["main"]))
         element = _Element(tag, self.open, out)
+        element.named = bool(names and WHOLE_NAME.search(names))
+        element.doubtful = bool(names and PART_OF_NAME.search(names))
         self.open.parts.append(element)
         self.elements.append(element)
         if tag not in VOID:
@@ -135,6 +145,32 @@ def _blocks(parts: list[_Element | str]) -> list[str]:
     return [text for text in (" ".join("".join(b).split()) for b in blocks) if text]
 
 
+def _leave_out_named(elements: list[_Element]) -> None:
+    """Leave out elements with the name of something beside the article, unless they hold the article.
+
+    That is a main element, or where no article element stands outside of such
+    names, half of all text that is not in links.
+    """
+    if not any(e.named and not e.out for e in elements):
+        return
+    _measure(elements)
+    half = (elements[0].length - elements[0].links) / 2
+    holds, below = set(), set()
+    for at in elements:
+        if at.named or at.parent in below:
+            below.add(at)
+        if at.tag == "main" and at.length and not at.out:
+            up = at
+            while up is not None and up not in holds:
+                holds.add(up)
+                up = up.parent
+    clear = any(e.tag in ("article", "main") and e.length and not e.out and e not in below for e in elements)
+    for at in elements:
+        beside = at.named and at not in holds and (clear or at.length - at.links <= half)
+        at.out = at.out or beside or (at.parent is not None and at.parent.out)
+        at.clear()
+
+
 def _measure(elements: list[_Element]) -> None:
     """Scores all elements, the innermost first."""
     for at in reversed(elements):
@@ -165,8 +201,9 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    _leave_out_named(tree.elements)
     _measure(tree.elements)
-    best = max((e for e in tree.elements if not e.out), key=lambda e: e.points)
+    best = max((e for e in tree.elements if not e.out), key=lambda e: e.points * (DOUBT if e.doubtful else 1))
     if best.parent is None:
         return "\n".join(_blocks(best.parts))
     around, kept = best.parent, []

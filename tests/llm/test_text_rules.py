@@ -102,6 +102,15 @@ def test_parts_beside_the_article_are_left_out_at_any_depth():
     assert main_text(f"<div><p>yes</p><div hidden>{replies}<p>no</p></div></div>") == "yes"
 
 
+def test_names_do_not_remove_the_article():
+    body = "A sentence with commas, and words, long enough to read like an article of some length."
+    for start, end in [("<div class='content has-sidebar'>", "</div>"), ("<main class='no-sidebar'>", "</main>"), ("<div class='modal'><main>", "</main></div>"),
+                       ("<div class='search'>", "</div>"), ("<section id='related-work'>", "</section>")]:
+        assert main_text(f"{start}<p>{body}</p><p>{body}</p>{end}<div class='ad'>Buy</div>") == f"{body}\n{body}"
+    assert main_text(f"<article><p>{body}</p><section id='search-engines'><p>Short</p></section></article>") == f"{body}\nShort"
+    assert main_text(f"<article><p>{body}</p></article><div class='comments'>{f'<p>{body}</p>' * 9}</div>") == body
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Made-up chat turns: calls in a circle, without a result, with broken arguments, and a result without a call.
     schema = {"find": {"type": "object", "required": ["q"], "properties": {"q": {"type": "string"}}, "additionalProperties": False}}
