@@ -2,9 +2,10 @@
 
 Paragraphs of a page pass points for their length and commas to the elements
 around them, less the share of their text that is links.  The element with the
-most points is the article; siblings that read like it are kept too.  Parts
-that are never article text, such as menus, forms and comments, are left out
-before anything is scored.
+most points is in the article: the whole article or main element around it is
+taken, or else the element and all text beside it that is not mostly links.
+Parts that are never article text, such as menus, forms and comments, are left
+out before anything is scored.
 """
 
 from __future__ import annotations
@@ -43,8 +44,7 @@ WHOLE_NAME = re.compile(rf"(?:^|\s){BESIDE}(?:$|\s)", re.IGNORECASE)
 PART_OF_NAME = re.compile(rf"(?:^|[\s_-]){BESIDE}(?:$|[\s_-])", re.IGNORECASE)
 # What a name such as has-sidebar leaves of an element's points: more than the half that the element around it gets.
 DOUBT = 0.75
-# A sibling is kept from this share of the best element's points on.
-SIBLING_SHARE = 0.2
+# What stands beside the best element is kept up to this share of links in its text.
 MAX_LINK_SHARE = 0.5
 
 
@@ -196,6 +196,24 @@ def _measure(elements: list[_Element]) -> None:
                 to.parent.points += points / 2
 
 
+def _beside(best: _Element) -> list[_Element | str]:
+    """The element and what reads like text beside it: blocks, and lines of bare text with what is in them."""
+    lines: list[list[_Element | str]] = [[]]
+    for part in best.parent.parts:
+        if isinstance(part, str) or part.tag not in BLOCKS:
+            lines[-1].append(part)
+        else:
+            lines += [[part], []]
+    kept = []
+    for line in lines:
+        inside = [p for p in line if isinstance(p, _Element) and not p.out]
+        bare = 0 if best.parent.in_link else sum(len(p.strip()) for p in line if isinstance(p, str))
+        length, links = bare + sum(p.length for p in inside), sum(p.links for p in inside)
+        if best in inside or links <= MAX_LINK_SHARE * length:
+            kept += line
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """Blocks of the main text, one per line; empty for a page without any."""
     tree = _Tree()
@@ -206,15 +224,10 @@ def main_text(html: str | None) -> str:
     best = max((e for e in tree.elements if not e.out), key=lambda e: e.points * (DOUBT if e.doubtful else 1))
     if best.parent is None:
         return "\n".join(_blocks(best.parts))
-    around, kept = best.parent, []
-    for part in around.parts:
-        if part is best:
-            kept.append(part)
-        elif isinstance(part, _Element) and not part.out:
-            reads_alike = part.points >= SIBLING_SHARE * best.points or part.tag in HEADINGS | {"p", "header"}
-            if part.length and reads_alike and part.links <= MAX_LINK_SHARE * part.length:
-                kept.append(part)
-    return "\n".join(_blocks(kept))
+    whole, at = None, best
+    while at is not None:
+        whole, at = at if at.tag in ("article", "main") else whole, at.parent
+    return "\n".join(_blocks([whole] if whole else _beside(best)))
 
 
 def _extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -111,6 +111,15 @@ def test_names_do_not_remove_the_article():
     assert main_text(f"<article><p>{body}</p></article><div class='comments'>{f'<p>{body}</p>' * 9}</div>") == body
 
 
+def test_short_parts_of_long_pages_are_kept():
+    body = "A sentence with commas, and words, long enough to read like an article of some length."
+    long = f"<p>{body}</p>" * 20
+    text = "\n".join([body] * 20)
+    assert main_text(f"<article><section>{long}</section><section><h2>End</h2><p>short end</p></section></article>") == f"{text}\nEnd\nshort end"
+    page = f"<div><div>Short lead</div>Bare <a href=/a>and</a> linked text<div>{long}</div><ul><li><a href=/b>More</a></ul></div>"
+    assert main_text(page) == f"Short lead\nBare and linked text\n{text}"
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Made-up chat turns: calls in a circle, without a result, with broken arguments, and a result without a call.
     schema = {"find": {"type": "object", "required": ["q"], "properties": {"q": {"type": "string"}}, "additionalProperties": False}}
