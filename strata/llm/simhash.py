@@ -62,17 +62,31 @@ def _links(nodes: DataFrame, max_bits: int) -> DataFrame:
     """Edges between fingerprints that differ in at most ``max_bits``, enough to connect all that are linked."""
     steps = F.transform(F.sequence(F.lit(0), F.lit(BITS - 1)), lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), i))
     points = F.concat(F.array("print"), F.transform(steps, lambda s: F.col("print").bitwiseXOR(s)))
-    met = nodes.select("node", "print", F.explode(points).alias("point"))
+    met = nodes.select("print", F.explode(points).alias("point"))
     # A point is met by at most 65 fingerprints.
-    lowest = F.min(F.struct("node", "print")).over(Window.partitionBy("point"))
     return (
-        met.withColumn("low", lowest)
-        .where(F.col("node") != F.col("low.node"))
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("low.print"))) <= max_bits)
-        .select(F.col("node").alias("big"), F.col("low.node").alias("small"))
+        met.withColumn("low", F.min("print").over(Window.partitionBy("point")))
+        .where(F.col("print") != F.col("low"))
+        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("low"))) <= max_bits)
+        .select(F.col("print").alias("big"), F.col("low").alias("small"))
     )
 
 
+def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(print, first, group): every fingerprint with its smallest id, and the smallest fingerprint reachable over links.
+
+    Groups are named by fingerprints, since different texts can have one id.
+    """
+    if max_bits not in (0, 2):
+        raise ValueError("fingerprints are linked at 0 or 2 differing bits")
+    # Copies meet in one row per fingerprint.
+    nodes = prints.groupBy("print").agg(F.min("_id").alias("first"))
+    if not max_bits:
+        return nodes.withColumn("group", F.col("print"))
+    found = components(_links(nodes.where("first is not null"), max_bits)).withColumnRenamed("node", "print")
+    return stored(nodes.join(found, "print", "left").select("print", "first", F.coalesce("component", "print").alias("group")), "simhash")
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, *,
     id_col: str = "doc_id", text_col: str = "text",
@@ -84,15 +98,11 @@ def near_duplicates(
     that are null, empty or without words have the fingerprint zero.  A row
     without an id takes part, but names no component.
     """
-    if max_bits not in (0, 2):
-        raise ValueError("fingerprints are linked at 0 or 2 differing bits")
     prints = stored(docs.select(F.col(id_col).alias("_id"), _fingerprints(shingle_words)(text_col).alias("print")), "simhash")
-    # Copies meet in one row per fingerprint, named by the smallest id.
-    nodes = prints.groupBy("print").agg(F.min("_id").alias("node"))
-    if max_bits:
-        found = components(_links(nodes.where("node is not null"), max_bits))
-        # Stored, so that the join below deals both sides out itself and can split the copies of one text.
-        nodes = stored(nodes.join(found, "node", "left").select("print", F.coalesce("component", "node").alias("node")), "simhash")
+    groups = _groups(prints, max_bits)
+    # Both are stored, so that joins deal their sides out themselves and can split large groups and the copies of one text.
+    names = stored(groups.groupBy("group").agg(F.min("first").alias("node")), "simhash")
+    nodes = stored(groups.join(names, "group").select("print", "node"), "simhash")
     return prints.join(nodes, "print").select(
         F.col("_id").alias(id_col),
         F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
@@ -103,12 +113,20 @@ def near_duplicates(
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The row with the smallest doc_id of each group of near duplicates, all columns as they are.
 
-    Rows that repeat a kept doc_id go too; rows without one are not judged and stay.
+    Different texts with the same doc_id are judged apart.  Of rows in a group
+    that repeat its smallest doc_id, one stays, by the order of fingerprints and
+    then of checksums.  Rows without a doc_id are not judged and stay.
     """
-    judged = near_duplicates(docs, shingle_words, max_bits)
-    first = judged.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    printed = docs.withColumn("_print", _fingerprints(shingle_words).asNondeterministic()("text"))
+    prints = stored(printed.select(F.col("doc_id").alias("_id"), F.col("_print").alias("print")), "simhash")
+    first = (
+        _groups(prints, max_bits).where("first is not null").groupBy("group").agg(F.min(F.struct("first", "print")).alias("row"))
+        .select(F.col("row.first").alias("doc_id"), F.col("row.print").alias("_print")))
+    # Maps have no checksum.
+    plain = [c for c, kind in docs.dtypes if "map<" not in kind]
+    kept = printed.join(first, ["doc_id", "_print"], "left_semi").groupBy("doc_id", "_print").agg(
+        F.min_by(F.struct(*docs.columns), F.xxhash64(*plain)).alias("row"))
+    return kept.select("row.*").unionByName(docs.where("doc_id is null"))
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -70,6 +70,17 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_are_judged_apart(spark):
+    one, other, third = (" ".join(made_up_words(seed, 60)) for seed in (11, 12, 13))
+    # Made up: id 5 stands for three texts, one of which is a copy of text 3.
+    rows = [(3, one, "a"), (5, one, "a"), (5, other, "b"), (5, other, "a"), (7, other, "a"), (5, third, "a"), (None, one, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = [tuple(r) for r in without_near_duplicates(docs).collect()]
+    assert sorted((r[0] or 0, r[1]) for r in kept) == sorted([(3, one), (5, other), (5, third), (0, one)])
+    assert {tuple(r) for r in without_near_duplicates(docs.repartition(5, "source")).collect()} == set(kept)
+    assert {(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()} == {(3, 3), (5, 3), (5, 5), (7, 5), (None, 3)}
+
+
 def test_repeated_passages_match_brute_force(docs, texts):
     words = {i: re.findall(WORD, t or "") for i, t in texts.items()}
     first = {}
