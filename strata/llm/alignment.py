@@ -34,9 +34,10 @@ SPACE_MARK = "▁"
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 # Long texts are read, and long matrices multiplied, in blocks of about so many characters or bytes.
 BLOCK = 1 << 19
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
 # Documents are dealt into blocks with about so many linked pairs of token ids.
 BLOCK_PAIRS = 400_000
+FIGURES = ["n_a", "n_b", "n_groups", "n_links", "n_overlaps"]
 
 
 @dataclass(frozen=True)
@@ -120,64 +121,94 @@ class Aligner:
         self.piece_bytes = [
             bytes([int(m[1], 16)]) if (m := BYTE_PIECE.fullmatch(n)) else n.replace(SPACE_MARK, " ").encode("utf-8")
             for n in names]
-        self.known: dict[str, tuple | None] = {}
-
-    def _word(self, word: str) -> tuple | None:
-        """(figures, groups as text, linked id pairs, their times) of a space and a word; None if bytes get lost."""
-        text = f" {word}".encode("utf-8", "replace")
-        ids_a = np.array(self.encoder.by_ranks.encode_ordinary(f" {word}"), dtype=np.int64)
-        ids_b = np.array(self.pieces.encode(word, num_threads=1), dtype=np.int64)
-        parts_b = [self.piece_bytes[i] for i in ids_b]
-        if self.encoder.by_ranks.decode_bytes(ids_a.tolist()) != text or b"".join(parts_b) != text:
-            return None
-        ends_a = np.cumsum(self.encoder.token_bytes[ids_a])
-        ends_b = np.cumsum([len(p) for p in parts_b])
-        figures, groups, pairs = np.array([len(ids_a), len(ids_b), 0, 0, 0]), [], []
-        if len(ids_a) == len(ids_b) == 1:
-            # One token on either side: the products are the number one.
-            return figures + [0, 0, 1, 1, 1], f"{ids_a[0]}|{ids_b[0]}", ids_a << 32 | ids_b, np.ones(1, np.int64)
-        for a0, b0, group_ends, overlaps, shared in linked_tokens(ends_a, ends_b):
-            figures[2:] += [len(group_ends), len(shared.columns), len(overlaps.columns)]
-            pairs.append(ids_a[a0 + shared.row_numbers()] << 32 | ids_b[b0 + shared.columns])
-            for end in group_ends:
-                a1, b1 = np.searchsorted(ends_a, end, "right"), np.searchsorted(ends_b, end, "right")
-                groups.append(f"{','.join(map(str, ids_a[a0:a1]))}|{','.join(map(str, ids_b[b0:b1]))}")
-                a0, b0 = a1, b1
-        return figures, ";".join(groups), *np.unique(np.concatenate(pairs), return_counts=True)
+        self.piece_lengths = np.array([len(p) for p in self.piece_bytes])
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no words; each has a number, figures, groups, and its linked pairs in compressed rows."""
+        self.number: dict[str, int] = {}
+        self.figures = np.zeros((0, len(FIGURES)), np.int64)
+        self.groups: list[str | None] = []
+        self.pair_starts, self.pairs = np.zeros(1, np.int64), np.zeros(0, np.int64)
+
+    def learn(self, words: set[str]) -> None:
+        """Align words not met before, all in one matrix."""
+        new = [w for w in words if w not in self.number]
+        if not new:
+            return
+        tokens_a, tokens_b = [], self.pieces.encode(new, num_threads=1)
+        for n, word in enumerate(new):
+            text = f" {word}"
+            tokens_a.append(self.encoder.by_ranks.encode_ordinary(text))
+            data = text.encode("utf-8", "replace")
+            if b"".join([self.piece_bytes[i] for i in tokens_b[n]]) != data or self.encoder.by_ranks.decode_bytes(tokens_a[n]) != data:
+                # Bytes get lost: no tokens.
+                tokens_a[n] = tokens_b[n] = []
+        ids_a, ids_b = (np.array([i for ids in tokens for i in ids], dtype=np.int64) for tokens in (tokens_a, tokens_b))
+        ends_a, ends_b = np.cumsum(self.encoder.token_bytes[ids_a]), np.cumsum(self.piece_lengths[ids_b])
+        # Where the tokens of each word end, and so which word a token belongs to.
+        last_a, last_b = (np.cumsum([len(ids) for ids in tokens]) for tokens in (tokens_a, tokens_b))
+        found = np.zeros((len(new), len(FIGURES)), np.int64)
+        found[:, 0], found[:, 1] = np.diff(last_a, prepend=0), np.diff(last_b, prepend=0)
+        pairs, group_ends = [], []
+        for a0, b0, ends, overlaps, shared in linked_tokens(ends_a, ends_b):
+            rows = a0 + shared.row_numbers()
+            pairs.append(ids_a[rows] << 32 | ids_b[b0 + shared.columns])
+            group_ends.append(ends)
+            for column, tokens in ((3, rows), (4, a0 + overlaps.row_numbers())):
+                found[:, column] += np.bincount(np.searchsorted(last_a, tokens, "right"), minlength=len(new))
+        ends = np.concatenate([*group_ends, np.zeros(0, np.int64)])
+        cut_a, cut_b = np.searchsorted(ends_a, ends, "right"), np.searchsorted(ends_b, ends, "right")
+        found[:, 2] = np.diff(np.searchsorted(cut_a, last_a, "right"), prepend=0)
+        text_a, text_b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist()))
+        written, a, b = [], 0, 0
+        for to_a, to_b in zip(cut_a.tolist(), cut_b.tolist()):
+            written.append(f"{','.join(text_a[a:to_a])}|{','.join(text_b[b:to_b])}")
+            a, b = to_a, to_b
+        at = 0
+        for n, count in enumerate(found[:, 2].tolist()):
+            self.groups.append(";".join(written[at : at + count]) if count else None)
+            self.number[new[n]] = len(self.number)
+            at += count
+        self.figures = np.concatenate((self.figures, found))
+        self.pair_starts = np.concatenate((self.pair_starts, self.pair_starts[-1] + np.cumsum(found[:, 3])))
+        self.pairs = np.concatenate((self.pairs, *pairs))
+
+    def learn_from(self, texts: list[str | None]) -> None:
+        """Learn the words of many short texts together; long texts are left to ``align``."""
+        if len(self.number) > REMEMBERED_WORDS:
+            self._forget()
+        self.learn({w for t in texts if t and len(t) <= BLOCK for w in WORD_START.split(t)})
 
     def align(self, text: str | None) -> tuple[np.ndarray, str, np.ndarray, np.ndarray]:
         """Figures (tokens of either side, groups, links, overlaps), groups, linked id pairs and their times."""
-        nothing = np.zeros(5, np.int64), "", np.zeros(0, np.int64), np.zeros(0, np.int64)
+        nothing = np.zeros(len(FIGURES), np.int64), "", np.zeros(0, np.int64), np.zeros(0, np.int64)
         figures, groups, pairs, times, start = nothing[0].copy(), [], [], [], 0
         text = text or ""
         while start < len(text):
             cut = WORD_START.search(text, start + BLOCK)
             words = WORD_START.split(text[start : cut.start() if cut else len(text)])
             start = cut.end() if cut else len(text)
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-            for word in set(words).difference(self.known):
-                self.known[word] = self._word(word)
-            counts: dict[str, int] = {}
-            for word in words:
-                counts[word] = counts.get(word, 0) + 1
-            found = [self.known[w] for w in counts]
-            if None in found:
+            if any(w not in self.number for w in words):
+                self.learn(set(words))
+            numbers = [self.number[w] for w in words]
+            written = [self.groups[i] for i in numbers]
+            if None in written:
                 return nothing
-            n = np.fromiter(counts.values(), np.int64, len(counts))
-            figures += n @ np.array([f[0] for f in found])
-            groups += [self.known[w][1] for w in words]
-            pairs += [f[2] for f in found]
-            times += [np.repeat(n, [len(f[2]) for f in found]) * np.concatenate([f[3] for f in found])]
-        if not pairs:
-            return nothing
+            groups.append(";".join(written))
+            met, n = np.unique(numbers, return_counts=True)
+            figures += n @ self.figures[met]
+            first, many = self.pair_starts[met], self.figures[met, 3]
+            at = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
+            block, which = np.unique(self.pairs[at], return_inverse=True)
+            pairs.append(block)
+            times.append(np.bincount(which, np.repeat(n, many)))
+        if len(pairs) < 2:
+            return (figures, groups[0], pairs[0], times[0].astype(np.int64)) if pairs else nothing
         distinct, which = np.unique(np.concatenate(pairs), return_inverse=True)
         return figures, ";".join(groups), distinct, np.bincount(which, np.concatenate(times)).astype(np.int64)
 
 
-FIGURES = ["n_a", "n_b", "n_groups", "n_links", "n_overlaps"]
-
-
 def align_tokens(docs: DataFrame, definition: str, pieces: bytes, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokens of both tokenizers, their groups and links, for a space and every whole text.
 
@@ -195,6 +226,7 @@ def align_tokens(docs: DataFrame, definition: str, pieces: bytes, *, id_col: str
         aligner, held, block = Aligner(definition, pieces), 0, TaskContext.get().partitionId() << 32
         for batch in batches:
             rows = []
+            aligner.learn_from(batch["_text"].tolist())
             for doc, text in zip(batch["_id"], batch["_text"]):
                 figures, groups, pairs, times = aligner.align(text)
                 if held + len(pairs) > BLOCK_PAIRS:
