@@ -34,7 +34,7 @@ SPACE_MARK = "▁"
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 # Long texts are read, and long matrices multiplied, in blocks of about so many characters or bytes.
 BLOCK = 1 << 19
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 # Documents are dealt into blocks with about so many linked pairs of token ids.
 BLOCK_PAIRS = 400_000
 FIGURES = ["n_a", "n_b", "n_groups", "n_links", "n_overlaps"]
@@ -225,15 +225,18 @@ def align_tokens(docs: DataFrame, definition: str, pieces: bytes, *, id_col: str
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner, held, block = Aligner(definition, pieces), 0, TaskContext.get().partitionId() << 32
         for batch in batches:
-            rows = []
-            aligner.learn_from(batch["_text"].tolist())
-            for doc, text in zip(batch["_id"], batch["_text"]):
-                figures, groups, pairs, times = aligner.align(text)
-                if held + len(pairs) > BLOCK_PAIRS:
-                    held, block = 0, block + 1
-                held += len(pairs)
-                rows.append((doc, *figures.tolist(), groups, pairs, times, block))
-            yield pd.DataFrame(rows, columns=["_id", *FIGURES, "groups", "pairs", "times", "block"])
+            # Texts are learned from and given back in parts of about one block, so that memory stays small.
+            part = batch["_text"].str.len().fillna(0).cumsum() // BLOCK
+            for _, texts in batch.groupby(part):
+                rows = []
+                aligner.learn_from(texts["_text"].tolist())
+                for doc, text in zip(texts["_id"], texts["_text"]):
+                    figures, groups, pairs, times = aligner.align(text)
+                    if held + len(pairs) > BLOCK_PAIRS:
+                        held, block = 0, block + 1
+                    held += len(pairs)
+                    rows.append((doc, *figures.tolist(), groups, pairs, times, block))
+                yield pd.DataFrame(rows, columns=["_id", *FIGURES, "groups", "pairs", "times", "block"])
 
     id_type = ids.schema["_id"].dataType.simpleString()
     schema = ", ".join([f"_id {id_type}", *(f"{f} long" for f in FIGURES),
