@@ -62,8 +62,7 @@ def erase_customers(wh: Warehouse, requested: DataFrame, as_of: dt.date | None =
     kept = {t: wh.spark.read.schema(RAW[t]).parquet(staged[t]) if t in staged else raw[t] for t in RAW}
     cleansed = build_silver(kept, as_of)
     wh.refresh_all({t: cleansed[t] for t in ERASED}, "silver")
-    for t in ERASED:
-        wh.publish("bronze", t, staged[t], RAW[t])
+    wh.publish_all("bronze", {t: (staged[t], RAW[t]) for t in ERASED})
     rows = []
     for (layer, t), n in before.items():
         wh.delete_own_versions(layer, t)

@@ -63,7 +63,7 @@ def recreate_layer_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_bronze(wh: Warehouse, extracts: dict[str, str], *, multi_line: bool = False) -> tuple[dict[str, DataFrame], DataFrame]:
     """Load the six CSV extracts into the raw layer as one all-or-nothing job.
 
-    All six are read and staged first; only then are the tables repointed.
+    All six are read and staged first, then published in one step.
     Returns the stored tables and the load log.
     """
     missing = set(TABLES) - set(extracts)
@@ -82,7 +82,7 @@ def load_silver(
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """Rebuild the six cleansed tables from the raw layer; publish all or nothing."""
     if raw is None:
-        raw = {t: wh.table("bronze", t) for t in TABLES}
+        raw = wh.tables("bronze", TABLES)
     log = LoadLog()
     started = time.time()
     paths = wh.refresh_all(build_silver(raw, as_of), "silver", log)

@@ -1,18 +1,19 @@
 """Catalog-backed layers with staged, all-or-nothing refreshes.
 
-A layer is a catalog database.  Each table is an external Parquet table
-whose location is repointed on refresh: the new rows are first written to a
-fresh folder, and the table moves to it only after the write succeeded, so
-a failed refresh leaves the old rows readable.  A job that refreshes
-several tables stages all of them before repointing any.  Folders of
-earlier runs stay for the operator to expire.
+A layer is a catalog database of external Parquet tables, and a manifest that
+names the folder of each table's current rows.  New rows are first written to
+fresh folders; then one new manifest replaces the one before it, so readers see
+all tables of a refresh or none.  Catalog tables follow the manifest: a job that
+stops while it repoints them is finished by the next one that reads views or
+writes tables.  Folders of earlier runs stay for the operator to expire.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -92,10 +93,71 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.databases[layer]}`")
 
     def exists(self, layer: str, table: str) -> bool:
+        return table in self.manifest(layer)[1] or self._in_catalog(layer, table)
+
+    def _in_catalog(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.databases[layer]}.{table}")
 
     def table(self, layer: str, table: str) -> DataFrame:
-        return self.spark.table(self.name(layer, table))
+        return self.tables(layer, [table])[table]
+
+    def tables(self, layer: str, tables: Iterable[str]) -> dict[str, DataFrame]:
+        """Several tables as one manifest has them: all from before a refresh, or all from after it."""
+        _, current = self.manifest(layer)
+        if not set(tables) <= set(current):
+            # Views read other tables by name.
+            for other in self.databases:
+                self.sync_catalog(other)
+        return {t: self._stored(*current[t]) if t in current else self.spark.table(self.name(layer, t)) for t in tables}
+
+    def _stored(self, path: str, schema: T.StructType) -> DataFrame:
+        # Appended batches lie in subfolders of the table's folder.
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+    # -- manifests -------------------------------------------------------
+    def _manifests(self, layer: str):
+        return self._files(f"{self.root}/_manifests/{self.databases[layer]}")
+
+    def manifest(self, layer: str) -> tuple[int, dict[str, tuple[str, T.StructType]]]:
+        """The number of the latest manifest, and the folder and layout of each table in it."""
+        folder, files = self._manifests(layer)
+        names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+        latest = max((int(n) for n in names if n.isdigit()), default=0)
+        if not latest:
+            return 0, {}
+        source = files.open(self.spark._jvm.org.apache.hadoop.fs.Path(folder, f"{latest:012d}"))
+        try:
+            tables = json.loads(bytes(source.readAllBytes()).decode())
+        finally:
+            source.close()
+        return latest, {t: (e["path"], T.StructType.fromJson(e["schema"])) for t, e in tables.items()}
+
+    def publish_all(self, layer: str, staged: Mapping[str, tuple[str, T.StructType]]) -> None:
+        """Make the given folders the current rows of their tables, all in one step."""
+        folder, files = self._manifests(layer)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        while True:
+            latest, tables = self.manifest(layer)
+            tables.update(staged)
+            content = {t: {"path": p, "schema": schema.jsonValue()} for t, (p, schema) in tables.items()}
+            draft = path(folder, f"draft-{uuid.uuid4().hex}")
+            target = files.create(draft)
+            target.write(json.dumps(content).encode())
+            target.close()
+            final = path(folder, f"{latest + 1:012d}")
+            # Another job may have taken the number: then its tables are taken up, and the next number is tried.
+            if not files.exists(final) and files.rename(draft, final):
+                break
+            files.delete(draft, False)
+        self.sync_catalog(layer)
+
+    def sync_catalog(self, layer: str) -> None:
+        """Point the layer's catalog tables at the folders that the manifest names."""
+        _, tables = self.manifest(layer)
+        if tables:
+            self.ensure_layer(layer)
+        for table, (path, schema) in tables.items():
+            self._repoint(layer, table, path, schema)
 
     # -- storage ---------------------------------------------------------
     def new_location(self, layer: str, table: str) -> str:
@@ -111,16 +173,20 @@ class Warehouse:
         return path, int(obs.get["rows"])
 
     def publish(self, layer: str, table: str, path: str, schema: T.StructType) -> None:
-        """Point the catalog table at ``path`` (creating the table if needed)."""
-        self.ensure_layer(layer)
-        if self.exists(layer, table) and _ddl(self.table(layer, table).schema) != _ddl(schema):
+        """Make ``path`` the current rows of one table (creating the table if needed)."""
+        self.publish_all(layer, {table: (path, schema)})
+
+    def _repoint(self, layer: str, table: str, path: str, schema: T.StructType) -> None:
+        name = self.name(layer, table)
+        if self._in_catalog(layer, table):
+            if _ddl(self.spark.table(name).schema) == _ddl(schema):
+                if self._catalog_location(layer, table).rstrip("/").rsplit("/", 1)[-1] != path.rsplit("/", 1)[-1]:
+                    self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                self.spark.sql(f"REFRESH TABLE {name}")
+                return
             # A new layout needs a new definition; the old rows' folder stays.
-            self.spark.sql(f"DROP TABLE {self.name(layer, table)}")
-        if self.exists(layer, table):
-            self.spark.sql(f"ALTER TABLE {self.name(layer, table)} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {self.name(layer, table)}")
-        else:
-            self._create(layer, table, path, schema)
+            self.spark.sql(f"DROP TABLE {name}")
+        self._create(layer, table, path, schema)
 
     def _create(self, layer: str, table: str, path: str, schema: T.StructType) -> None:
         columns = _ddl(schema, WIDTHS.get(layer, {}).get(table))
@@ -131,6 +197,9 @@ class Warehouse:
 
     def location(self, layer: str, table: str) -> str:
         """The folder that holds the table's current rows."""
+        return self.manifest(layer)[1][table][0]
+
+    def _catalog_location(self, layer: str, table: str) -> str:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(layer, table)}")
         return described.where("col_name = 'Location'").first()["data_type"]
 
@@ -141,7 +210,8 @@ class Warehouse:
         """
         path = f"{self.location(layer, table)}/{batch}"
         df.write.mode("overwrite").parquet(path)
-        self.spark.sql(f"REFRESH TABLE {self.name(layer, table)}")
+        if self._in_catalog(layer, table):
+            self.spark.sql(f"REFRESH TABLE {self.name(layer, table)}")
         return self.spark.read.schema(df.schema).parquet(path)
 
     def full_refresh(self, df: DataFrame, layer: str, table: str) -> DataFrame:
@@ -153,7 +223,7 @@ class Warehouse:
     def refresh_all(
         self, frames: Mapping[str, DataFrame], layer: str, log: LoadLog | None = None
     ) -> dict[str, str]:
-        """Stage every table, then repoint all of them.
+        """Stage every table, then publish all of them in one step.
 
         If any staged write fails, no table of the layer changes.
         """
@@ -164,18 +234,19 @@ class Warehouse:
             if log is not None:
                 log.add(layer, table, started, time.time(), rows)
             staged[table] = (path, df.schema)
-        for table, (path, schema) in staged.items():
-            self.publish(layer, table, path, schema)
+        self.publish_all(layer, staged)
         return {t: p for t, (p, _) in staged.items()}
 
     def recreate_tables(self, layer: str, schemas: Mapping[str, T.StructType]) -> None:
         """Drop the layer's tables if present and create them empty."""
         self.ensure_layer(layer)
+        staged = {}
         for table, schema in schemas.items():
+            staged[table] = (self.new_location(layer, table), schema)
+            self.spark.createDataFrame([], schema).write.parquet(staged[table][0])
+        for table in schemas:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
-            path = self.new_location(layer, table)
-            self.spark.createDataFrame([], schema).write.parquet(path)
-            self._create(layer, table, path, schema)
+        self.publish_all(layer, staged)
 
     def _files(self, path: str):
         """The folder as Hadoop sees it, with its file system."""
@@ -196,6 +267,8 @@ class Warehouse:
             files.delete(folder, True)
 
     def create_or_replace_view(self, layer: str, view: str, sql: str) -> None:
+        for other in self.databases:
+            self.sync_catalog(other)
         self.ensure_layer(layer)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} AS {sql}")
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.plans.incremental import split_by_keys
 from strata.plans.silver import latest_cleansed_customers
 from strata.schemas import RAW, SILVER
+from strata.session import stored
 
 
 def customer_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,12 +52,8 @@ class LatestCustomersWriter:
         return spark.read.schema(SILVER["crm_cust_info"]).parquet(path)
 
     def __call__(self, updates: DataFrame, epoch_id: int) -> None:
-        # Read for the ids and for the rows: the aggregation upstream runs once.
-        winners = updates.persist()
-        try:
-            self._replace(winners, epoch_id)
-        finally:
-            winners.unpersist()
+        # Read for the ids and for the rows, so written once: the aggregation upstream runs a single time.
+        self._replace(stored(updates, "latest-customers"), epoch_id)
 
     def _replace(self, updates: DataFrame, epoch_id: int) -> None:
         spark = updates.sparkSession

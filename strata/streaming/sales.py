@@ -35,8 +35,9 @@ def start_appending(
 ) -> StreamingQuery:
     """Append a stream of raw order lines to the raw and the cleansed sales table.
 
-    Each micro-batch becomes a batch of both tables, named after ``source``
-    and its number, so every source needs a name and a checkpoint of its own.
+    Each micro-batch becomes a batch of both tables, named after ``source``,
+    the stream's id in its checkpoint, and its number.  So a replay replaces
+    its own batch, and streams with other checkpoints only add to the tables.
     Both tables keep what they held.  Rebuild them only while no stream is
     stopped inside a micro-batch: a replay knows its own batch alone.
     """
@@ -45,7 +46,8 @@ def start_appending(
             wh.recreate_tables(layer, {SALES: layouts[SALES]})
 
     def append(batch: DataFrame, epoch: int) -> None:
-        name = f"{source}-{epoch}"
+        stream = wh.spark.read.json(f"{checkpoint}/metadata").first()["id"]
+        name = f"{source}-{stream}-{epoch}"
         raw = wh.append_batch(batch, "bronze", SALES, name)
         wh.append_batch(clean_sales(raw), "silver", SALES, name)
 

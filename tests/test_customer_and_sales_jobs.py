@@ -46,7 +46,8 @@ def test_streamed_lines_join_the_stored_ones_in_the_sales_view(spark):
     assert sorted(found) == ["SO0", "SO1", "SO1", "SO2", "SO3"]
     assert wh.table("bronze", "crm_sales_details").count() == 4
     # A replayed batch replaces itself.
-    wh.append_batch(clean_sales(order_lines(spark, ["SO3"])), "silver", "crm_sales_details", "lines-1")
+    stream = spark.read.json(f"{wh.root}/checkpoint/metadata").first()["id"]
+    wh.append_batch(clean_sales(order_lines(spark, ["SO3"])), "silver", "crm_sales_details", f"lines-{stream}-1")
     assert wh.table("gold", "fact_sales").count() == 5
 
 

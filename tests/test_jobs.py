@@ -182,3 +182,37 @@ def test_line_numbers_hold_across_file_splits(spark):
         with open(file.removeprefix("file:")) as fh:
             expected = [(i + 1, text.rstrip("\n")) for i, text in enumerate(fh)]
         assert sorted(rows) == expected
+
+
+@pytest.mark.parametrize("stop_at", range(7))
+def test_a_stopped_refresh_leaves_no_mixture(spark, monkeypatch, stop_at):
+    names = dict.fromkeys(("bronze", "silver", "gold"), f"stopped_{stop_at}")
+    wh = Warehouse.for_session(spark, new_run_dir(spark, "test-stopped"), **names)
+    tables = [f"t{i}" for i in range(6)]
+    wh.refresh_all({t: spark.createDataFrame([("old",)], "v string") for t in tables}, "silver")
+    wh.create_or_replace_view("gold", "all_tables", " UNION ALL ".join(f"SELECT * FROM {wh.name('silver', t)}" for t in tables))
+    repoint, done = Warehouse._repoint, []
+
+    def stopped(self, *args):
+        if len(done) == stop_at:
+            raise RuntimeError("stopped")
+        done.append(repoint(self, *args))
+
+    def seen():
+        reader = Warehouse.for_session(spark, wh.root, **names)
+        by_name = {r.v for r in reader.table("gold", "all_tables").collect()}
+        return {df.first().v for df in reader.tables("silver", tables).values()} | by_name
+
+    new = {t: spark.createDataFrame([("new",)], "v string") for t in tables}
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "_repoint", stopped)
+        if stop_at < 6:
+            with pytest.raises(RuntimeError):
+                wh.refresh_all(new, "silver")
+        else:
+            wh.refresh_all(new, "silver")
+    assert seen() == {"new"}
+    # A table that can't be written leaves all of them as they were.
+    with pytest.raises(Exception):
+        wh.refresh_all(new | {"t5": spark.range(1).selectExpr("raise_error('bad') v")}, "silver")
+    assert seen() == {"new"}

@@ -6,9 +6,11 @@ All rows are small invented examples built for the test.
 import datetime as dt
 
 from strata.plans.silver import latest_cleansed_customers
+from strata.schemas import RAW
 from strata.session import new_run_dir
-from strata.streaming.customers import LatestCustomersWriter
-from strata.streaming.sales import DailyTotalsWriter, daily_totals_of
+from strata.sources.layers import Warehouse
+from strata.streaming.customers import LatestCustomersWriter, start_customer_latest
+from strata.streaming.sales import DailyTotalsWriter, daily_totals_of, start_sales_to_silver
 
 FACT = (
     "order_number string, order_id string, customer_id bigint, order_date date, shipping_date date, "
@@ -63,3 +65,27 @@ def test_latest_customers_survive_replays(spark):
     sink(touched, 1)  # replayed
     got = sorted(map(tuple, sink.table(spark).collect()), key=str)
     assert got == sorted(map(tuple, winners.collect()), key=str)
+
+
+def test_latest_customers_stream_restarts(spark):
+    run = new_run_dir(spark, "test-customer-stream")
+    rows = [(i % 40, f"CU{i}", " a", "b", "M", "F", None if i % 31 == 0 else dt.date(2020, 1, 1) + dt.timedelta(days=i * 7 % 900)) for i in range(300)]
+    for part in (rows[:100], rows[100:250], rows[250:]):
+        # Each part is a new file; every start after the first resumes from the checkpoint.
+        spark.createDataFrame(part, RAW["crm_cust_info"]).coalesce(1).write.mode("append").parquet(f"{run}/source")
+        query, sink = start_customer_latest(spark, f"{run}/source", f"{run}/latest", f"{run}/checkpoint")
+        query.awaitTermination()
+    got = {r.cst_id: r for r in sink.table(spark).collect()}
+    want = {r.cst_id: r for r in latest_cleansed_customers(spark.createDataFrame(rows, RAW["crm_cust_info"])).collect()}
+    assert len(got) == 40 and sink.table(spark).count() == 40
+    assert {k: r.cst_create_date for k, r in got.items()} == {k: r.cst_create_date for k, r in want.items()}
+
+
+def test_two_sources_fill_one_warehouse(spark):
+    run = new_run_dir(spark, "test-two-sources")
+    wh = Warehouse.for_session(spark, run, bronze="two_bronze", silver="two_silver", gold="two_gold")
+    line = ("SO1", "P1", 1, 20240101, 20240103, 20240110, 10, 1, 10)
+    for source, n in (("a", 300), ("b", 200), ("a", 50)):
+        spark.createDataFrame([line] * n, RAW["crm_sales_details"]).coalesce(1).write.mode("append").parquet(f"{run}/{source}")
+        start_sales_to_silver(wh, f"{run}/{source}", f"{run}/checkpoint-{source}").awaitTermination()
+    assert wh.table("silver", "crm_sales_details").count() == wh.table("bronze", "crm_sales_details").count() == 550
