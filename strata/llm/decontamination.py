@@ -227,11 +227,13 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, max_words: int | None
     Fewer hit words leave a document alone, unless a stretch has more than
     ``max_words`` words: such stretches are cut out of its text.
     """
-    kept = benchmark_hits(docs, benchmark).where(~F.col("hits.contaminated"))
+    # The row travels in one column, so that its columns may have any name.
+    rows = docs.select("text", F.struct("*").alias("row"))
+    kept = benchmark_hits(rows, benchmark).where(~F.col("hits.contaminated"))
     if max_words is not None:
         long = F.filter("hits.spans", lambda s: s["last"] - s["first"] + 1 > max_words)
         kept = kept.withColumn("text", F.when(F.size(long) > 0, without_spans(F.col("text"), long)).otherwise(F.col("text")))
-    return kept.select(docs.columns)
+    return kept.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def document_benchmark_hits(spark: SparkSession, source_dir: str) -> DataFrame:

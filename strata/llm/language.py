@@ -206,8 +206,8 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     model = fit(docs.where(~held_out(F.col("doc_id"))))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", labelled_by(model, F.col("text")))
-    return found.where(F.col("_found.lang") != UNKNOWN).select(docs.columns)
+    found = docs.select(F.struct("*").alias("row"), labelled_by(model, F.col("text")).alias("found"))
+    return found.where(F.col("found.lang") != UNKNOWN).select("row.*")
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from strata.llm.tables import read_table
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 NEVER_TEXT = {
-    "head", "nav", "footer", "aside", "form", "script", "style", "noscript", "template", "button", "select", "menu",
+    "head", "title", "nav", "footer", "aside", "form", "script", "style", "noscript", "template", "button", "select", "menu",
     "iframe", "object", "svg", "canvas", "dialog", "audio", "video",
 }
 BLOCKS = {
@@ -31,6 +31,8 @@ BLOCKS = {
     "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "li", "main", "ol", "p",
     "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
+# What may stand in a head; anything else ends it, since its end tag may be left out.
+IN_HEAD = {"title", "meta", "link", "base", "script", "style", "noscript", "template"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Opening one of these ends an open one of the same row.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -78,6 +80,8 @@ class _Tree(HTMLParser):
         self.n_open: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self.open.tag == "head" and tag not in IN_HEAD):
+            self._close_within({"head"}, set())
         if tag in ("html", "body"):
             return
         if tag in BLOCKS:
@@ -106,6 +110,8 @@ class _Tree(HTMLParser):
             self._close_within({tag}, set() if tag in BLOCKS or tag in NEVER_TEXT else BLOCKS)
 
     def handle_data(self, data: str) -> None:
+        if self.open.tag == "head" and data.strip():
+            self._close_within({"head"}, set())
         if not self.open.out:
             self.open.parts.append(data)
 

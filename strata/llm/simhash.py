@@ -117,15 +117,16 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     that repeat its smallest doc_id, one stays, by the order of fingerprints and
     then of checksums.  Rows without a doc_id are not judged and stay.
     """
-    printed = docs.withColumn("_print", _fingerprints(shingle_words).asNondeterministic()("text"))
-    prints = stored(printed.select(F.col("doc_id").alias("_id"), F.col("_print").alias("print")), "simhash")
+    # Kept with their rows, so that fingerprints are computed once.
+    printed = stored(docs.select("doc_id", F.struct("*").alias("row"), _fingerprints(shingle_words)("text").alias("print")), "simhash")
+    prints = printed.select(F.col("doc_id").alias("_id"), "print")
     first = (
         _groups(prints, max_bits).where("first is not null").groupBy("group").agg(F.min(F.struct("first", "print")).alias("row"))
-        .select(F.col("row.first").alias("doc_id"), F.col("row.print").alias("_print")))
+        .select(F.col("row.first").alias("doc_id"), F.col("row.print").alias("print")))
     # Maps have no checksum.
     plain = [c for c, kind in docs.dtypes if "map<" not in kind]
-    kept = printed.join(first, ["doc_id", "_print"], "left_semi").groupBy("doc_id", "_print").agg(
-        F.min_by(F.struct(*docs.columns), F.xxhash64(*plain)).alias("row"))
+    kept = printed.join(first, ["doc_id", "print"], "left_semi").groupBy("doc_id", "print").agg(
+        F.min_by("row", F.xxhash64(*(F.col("row")[c] for c in plain))).alias("row"))
     return kept.select("row.*").unionByName(docs.where("doc_id is null"))
 
 

@@ -10,6 +10,7 @@ sorted keys, no spaces, no escapes that are not needed.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,6 +23,8 @@ NEEDED = r'"\$call"\s*:\s*"([^"\\]+)"'
 TYPES = {
     "object": dict, "array": list, "string": str, "boolean": bool, "null": type(None), "integer": int, "number": (int, float)}
 CHECKED = "errors array<string>, record string"
+# Whole numbers below this are exact however they are written.
+EXACT = 2**53
 
 
 def schema_errors(value: object, schema: dict, at: str = "$") -> list[str]:
@@ -51,15 +54,30 @@ def schema_errors(value: object, schema: dict, at: str = "$") -> list[str]:
     return errors
 
 
+def whole_numbers(value: object) -> object:
+    """The value with numbers such as 1.0 as integers, at any depth."""
+    if isinstance(value, float) and value.is_integer() and abs(value) < EXACT:
+        return int(value)
+    if isinstance(value, dict):
+        return {k: whole_numbers(v) for k, v in value.items()}
+    return [whole_numbers(v) for v in value] if isinstance(value, list) else value
+
+
+def storable(text: str) -> str:
+    """The text with halves of character pairs, which no file can hold, written as escapes."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical(value: object) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    """One text for equal values: sorted keys, no spaces, whole numbers without a fraction."""
+    return storable(json.dumps(whole_numbers(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
 
 
 def _check(schemas: dict[str, dict]):
     def one(call_id: str | None, name: str | None, arguments: str | None, result: str | None) -> tuple[list[str], str]:
         errors = [] if name in schemas else ["unknown tool"]
         try:
-            parsed = json.loads(arguments or "{}")
+            parsed = whole_numbers(json.loads(arguments or "{}"))
             written = {"arguments": parsed, "id": call_id, "name": name, "result": result}
             record = canonical(written)
             errors += schema_errors(parsed, schemas.get(name, {}))
@@ -67,7 +85,7 @@ def _check(schemas: dict[str, dict]):
             # The text is kept as it is, so that nothing is lost.
             errors.append("arguments are not JSON")
             record = canonical({"arguments": arguments, "id": call_id, "name": name, "result": result})
-        return errors, record
+        return [storable(e) for e in errors], record
 
     def checked(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for columns in batches:

@@ -161,4 +161,26 @@ def test_schema_rules():
     schema = {"type": "array", "items": {"type": ["integer", "null"], "minimum": 0, "maximum": 9}}
     assert schema_errors([1, None, 9], schema) == []
     assert schema_errors([True, 10, "a"], schema) == ["$[0]: not integer or null", "$[1]: out of bounds", "$[2]: not integer or null"]
-    assert canonical({"b": [1.0, " "], "a": None}) == '{"a":null,"b":[1.0," "]}'
+    assert canonical({"b": [1.0, " "], "a": None}) == '{"a":null,"b":[1," "]}'
+    assert canonical(-0.0) == "0" and canonical(1e300) == "1e+300" and canonical({"k": [2.5, True]}) == '{"k":[2.5,true]}'
+
+
+def test_tool_calls_with_odd_json(spark):
+    # Made-up arguments: half of a character pair as a value and as a name, and a whole number with a fraction.
+    calls = [("a", "find", '{"q": "\\ud800"}'), ("b", "find", '{"\\udc00": 1}'), ("c", "find", '{"n": 1.0}')]
+    schema = {"find": {"properties": {"q": {}, "n": {"type": "integer"}}, "additionalProperties": False}}
+    messages = spark.createDataFrame(
+        [("k", 1, "assistant", None, calls, None)],
+        "conv_id string, turn int, role string, text string, tool_calls array<struct<id: string, name: string, arguments: string>>, tool_call_id string")
+    found = {r.call_id: r for r in link_tool_calls(messages, schema).collect()}
+    assert json.loads(found["a"].record)["arguments"] == {"q": "\ud800"} and found["a"].errors == []
+    assert found["b"].errors == ["$.\\udc00: unknown"]
+    assert '"arguments":{"n":1}' in found["c"].record and found["c"].errors == []
+
+
+def test_pages_may_leave_out_end_tags():
+    for head in ("<head><title>T</title>", "<title>T</title><meta charset=utf-8>", "<head><script>no</script><noscript><img src=x></noscript>", "<head>"):
+        for start in ("<body>", ""):
+            assert main_text(f"<html>{head}{start}<article><p>One<p>Two<ul><li>a<li>b</ul></article>") == "One\nTwo\na\nb"
+    assert main_text("<head><title>T</title>Bare text") == "Bare text"
+    assert main_text("<main><table><thead><tr><th>a<th>b<tbody><tr><td>c<td>d</table><dl><dt>e<dd>f</dl></main>").split("\n") == ["a", "b", "c", "d", "e", "f"]
