@@ -34,10 +34,12 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Passages of 50 words and more that an earlier document has are cut out; documents stay."""
-    cut = without_repeats(docs).withColumn("text", F.col("cut.text"))
+    # The row travels in one column, so that its columns may have any name.
+    cut = without_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    new = {"text": F.col("cut.text")}
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("cut.n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return cut.select(docs.columns)
+        new["n_chars"] = F.when(F.col("cut.n_removed") > 0, F.length("cut.text").cast("long")).otherwise(F.col("row.n_chars"))
+    return cut.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
