@@ -14,8 +14,10 @@ from strata.streaming.sales import _trigger
 SHIPPING_DAYS = 14
 ORDERS = "order_number string, customer_id bigint, order_date date, first_due_date date"
 SHIPMENTS = "order_number string, shipping_date date"
-# A date that ends a stream.
+# Past the dates of all events.
 NEVER = dt.date(9999, 1, 1)
+# Stands for an order number there: events without one are left out before their dates are seen.
+END = "end of stream"
 
 
 def unshipped(orders: DataFrame, shipments: DataFrame) -> DataFrame:
@@ -34,12 +36,6 @@ def unshipped(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     return joined.where("shipped_number is null and order_number is not null").select(*orders.columns)
 
 
-def end_streams(spark: SparkSession, orders: str, shipments: str) -> None:
-    """Mark both streams as ended, so that orders still waiting are given out."""
-    spark.createDataFrame([(None, None, NEVER, None)], ORDERS).write.mode("append").parquet(orders)
-    spark.createDataFrame([(None, NEVER)], SHIPMENTS).write.mode("append").parquet(shipments)
-
-
 def start_unshipped_orders(
     spark: SparkSession, orders: str, shipments: str, target: str, checkpoint: str, *,
     available_now: bool = True, max_files_per_trigger: int | None = None,
@@ -57,6 +53,18 @@ def start_unshipped_orders(
     return _trigger(writer, available_now).start()
 
 
+def finish_unshipped_orders(spark: SparkSession, orders: str, shipments: str, target: str, checkpoint: str) -> None:
+    """Also give out the orders that were still waiting when both streams ended.
+
+    A stream notices that time has passed when its next event comes, so two
+    events past all dates follow on either side.
+    """
+    for day in (NEVER, NEVER + dt.timedelta(days=1)):
+        spark.createDataFrame([(END, None, day, None)], ORDERS).coalesce(1).write.mode("append").parquet(orders)
+        spark.createDataFrame([(END, day)], SHIPMENTS).coalesce(1).write.mode("append").parquet(shipments)
+        start_unshipped_orders(spark, orders, shipments, target, checkpoint).awaitTermination()
+
+
 # DuckDB statement of the same comparison over all raw lines.
 STREAM_UNSHIPPED_ORDERS_SQL = GOLD_CTES_SQL + """
 , o AS (SELECT order_number, min(customer_id) AS customer_id, min(order_date) AS order_date, min(due_date) AS first_due_date

@@ -10,6 +10,8 @@ from strata.schemas import RAW
 from strata.session import new_run_dir
 from strata.sources.layers import Warehouse
 from strata.streaming.customers import LatestCustomersWriter, start_customer_latest
+from strata.streaming.lapsed import start_lapsed_customers
+from strata.streaming.shipments import ORDERS, SHIPMENTS, finish_unshipped_orders, start_unshipped_orders
 from strata.streaming.sales import DailyTotalsWriter, daily_totals_of, start_sales_to_silver
 
 FACT = (
@@ -89,3 +91,39 @@ def test_two_sources_fill_one_warehouse(spark):
         spark.createDataFrame([line] * n, RAW["crm_sales_details"]).coalesce(1).write.mode("append").parquet(f"{run}/{source}")
         start_sales_to_silver(wh, f"{run}/{source}", f"{run}/checkpoint-{source}").awaitTermination()
     assert wh.table("silver", "crm_sales_details").count() == wh.table("bronze", "crm_sales_details").count() == 550
+
+
+def test_back_dated_lines_correct_lapse_alerts(spark):
+    run = new_run_dir(spark, "test-lapsed")
+    line = lambda customer, day: ("SO1", "P1", customer, day, None, None, 10, 1, 10)
+    arriving = [
+        ([line(1, 20230101), line(2, 20230101), line(2, 20230601), line(None, 20230101)], []),
+        ([line(3, 20231231)], [(1, d(-365), None), (2, d(-214), None)]),
+        # Customer 1 had ordered in May after all; customer 2 comes back.
+        ([line(1, 20230501), line(2, 20240101)], [(1, d(-245), None), (2, d(-214), d(0))]),
+    ]
+    for lines_, alerts in arriving:
+        spark.createDataFrame(lines_, RAW["crm_sales_details"]).coalesce(1).write.mode("append").parquet(f"{run}/source")
+        query, history = start_lapsed_customers(spark, f"{run}/source", f"{run}/alerts", f"{run}/checkpoint")
+        query.awaitTermination()
+        found = history.alerts(spark).collect()
+        assert sorted((r.customer_id, r.last_order_date, r.returned_on) for r in found) == alerts
+        assert all(r.lapsed_on - r.last_order_date == dt.timedelta(days=180) for r in found)
+
+
+def test_orders_are_reported_once_their_days_have_passed(spark):
+    run = new_run_dir(spark, "test-unshipped")
+    paths = [f"{run}/{name}" for name in ("orders", "shipments", "late", "checkpoint")]
+    arriving = [
+        ([("in time", d(0)), ("too late", d(0)), ("before", d(1)), ("never", d(1))], [("before", d(0)), ("in time", d(14))]),
+        ([("waiting", d(40)), ("last day", d(40))], [("too late", d(15)), ("waiting", d(39))]),
+        ([], [("last day", d(54))]),
+    ]
+    for placed, shipped in arriving:
+        for rows, schema, path in (([(n, 1, day, None) for n, day in placed], ORDERS, paths[0]), (shipped, SHIPMENTS, paths[1])):
+            if rows:
+                spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+        start_unshipped_orders(spark, *paths).awaitTermination()
+    finish_unshipped_orders(spark, *paths)
+    found = [r.order_number for r in spark.read.schema(ORDERS).parquet(paths[2]).collect()]
+    assert sorted(found) == ["before", "never", "too late", "waiting"]
