@@ -1,21 +1,21 @@
 """Near-duplicate documents by SimHash fingerprints.
 
-A fingerprint is embedded as the bit counts of its segments; the Manhattan
-distance of two such vectors never exceeds the number of differing bits.
-Around every vector, the grid points one step away are listed: two vectors at
-distance two or less share such a point.  Segments are one bit wide, so the
-bound is tight and at most 65 different fingerprints meet at a point: wider
-segments list fewer points, but a large group of near copies would meet at one.
-Links are checked against the fingerprints themselves before they count.
+A fingerprint is embedded as the bit counts of its sixteen 4-bit segments; the
+Manhattan distance of two such vectors never exceeds the number of differing
+bits.  On the grid of these vectors, each one is listed at its own point and at
+all points one step away: two vectors at distance two or less share such a
+point.  Fingerprints that meet at a point are then compared bit by bit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.tables import read_table
@@ -25,6 +25,7 @@ from strata.session import stored
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 BITS = 64
+SEGMENT_BITS = 4
 HASH_SEED = 42
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 # Shingles are counted in blocks, so that a long text takes little memory.
@@ -58,18 +59,30 @@ def _fingerprints(shingle_words: int):
     return F.pandas_udf(of_texts, "long")
 
 
+def segment_counts(print_col: str) -> Column:
+    """The set bits of each 4-bit segment of a 64-bit number, each count in the place of its segment."""
+    lowest = F.lit(0x1111111111111111)
+    return reduce(add, (F.shiftrightunsigned(print_col, k).bitwiseAND(lowest) for k in range(SEGMENT_BITS)))
+
+
+def _grid_points(counts: Column) -> Column:
+    """The point of a vector of segment counts and all points one step from it, as an array."""
+    steps = []
+    for at in range(0, BITS, SEGMENT_BITS):
+        here = F.shiftrightunsigned(counts, at).bitwiseAND(F.lit((1 << SEGMENT_BITS) - 1))
+        steps += [F.when(here < SEGMENT_BITS, counts + F.lit(1 << at)), F.when(here > 0, counts - F.lit(1 << at))]
+    return F.array_compact(F.array(counts, *steps))
+
+
 def _links(nodes: DataFrame, max_bits: int) -> DataFrame:
-    """Edges between fingerprints that differ in at most ``max_bits``, enough to connect all that are linked."""
-    steps = F.transform(F.sequence(F.lit(0), F.lit(BITS - 1)), lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), i))
-    points = F.concat(F.array("print"), F.transform(steps, lambda s: F.col("print").bitwiseXOR(s)))
-    met = nodes.select("print", F.explode(points).alias("point"))
-    # A point is met by at most 65 fingerprints.
-    return (
-        met.withColumn("low", F.min("print").over(Window.partitionBy("point")))
-        .where(F.col("print") != F.col("low"))
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("low"))) <= max_bits)
-        .select(F.col("print").alias("big"), F.col("low").alias("small"))
-    )
+    """All pairs of fingerprints that differ in at most ``max_bits``, as (big, small); a pair may come more than once."""
+    listed = nodes.select("print", segment_counts("print").alias("counts")).select(
+        "print", F.explode(_grid_points(F.col("counts"))).alias("point"))
+    # Compared inside the join, which can split crowded points since both sides are dealt out by it alone.
+    big, small = listed.withColumnRenamed("print", "big"), listed.withColumnRenamed("print", "small")
+    near = F.bit_count(F.col("big").bitwiseXOR(F.col("small"))) <= max_bits
+    return big.alias("b").join(small.alias("s"), (F.col("b.point") == F.col("s.point")) & (F.col("big") > F.col("small")) & near).select(
+        "big", "small")
 
 
 def _groups(prints: DataFrame, max_bits: int) -> DataFrame:

@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from strata.llm import decontamination
 from strata.llm.decontamination import WindowAutomaton, benchmark_hits, decontaminated, normal_words
-from strata.llm.simhash import near_duplicates, without_near_duplicates
+from strata.llm.simhash import _links, near_duplicates, without_near_duplicates
 from strata.llm.substrings import without_repeats
 from strata.operators.components import components
 
@@ -70,6 +70,21 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_of_fingerprints_match_all_pairs(spark):
+    pick = random.Random(5)
+    prints = {0, -1, 1 << 62, -(1 << 63), (1 << 63) - 1}
+    for _ in range(12):
+        # A crowd of fingerprints few bits apart, within one segment and across segments.
+        middle, near = pick.getrandbits(64), pick.sample(range(64), 6)
+        for _ in range(25):
+            value = middle ^ sum(1 << b for b in pick.sample(near, pick.randint(0, 4)))
+            prints.add(value - (1 << 64) if value >> 63 else value)
+    found = _links(spark.createDataFrame([(p,) for p in prints], "print long"), 2).distinct().collect()
+    differ = lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count()
+    expected = {(max(p), min(p)) for p in itertools.combinations(prints, 2) if differ(*p) <= 2}
+    assert {tuple(r) for r in found} == expected and len(expected) > 500
+
+
 def test_different_texts_with_one_id_are_judged_apart(spark):
     one, other, third = (" ".join(made_up_words(seed, 60)) for seed in (11, 12, 13))
     # Made up: id 5 stands for three texts, one of which is a copy of text 3.
