@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import number_rows, read_table
+from strata.llm.tables import GROUP_CELLS, number_rows, read_table
 from strata.llm.tokenizing import ID_BYTES, TextEncoder, tokenizer_definition
 from strata.session import stored
 
@@ -34,6 +34,8 @@ END_ID = 0
 # Lengths of triples are taken this many tokens apart; pairs cover every length.
 TRIPLE_STEP = 16
 SOLVER_STEPS = 400
+# Pieces of one length are numbered in cells of about so many.
+CELL_PIECES = 1_000_000
 
 PIECES = "array<struct<start: bigint, length: bigint, ids_crc32: bigint>>"
 PLACES = "length long, from_rank long, to_rank long, first_sequence long, offset long"
@@ -167,7 +169,11 @@ def pack(
     histogram[list(counts)] = list(counts.values())
     places = spark.createDataFrame(_places(plan_sequences(histogram)), PLACES)
     order = [F.col("_id"), F.col("start"), F.col("ids_crc32")]
-    ranked = number_rows(pieces, "length", order, "_rank")
+    # Full windows are far more than pieces of any other length, so they take more cells.
+    cells = lambda n: F.lit(max(GROUP_CELLS, int(n) // CELL_PIECES))
+    ranked = number_rows(
+        pieces, "length", order, "_rank",
+        F.when(F.col("length") == window, cells(histogram[window])).otherwise(cells(histogram[:window].max())))
     # The plan has a few rows per length, whatever the corpus.
     return (
         ranked.join(F.broadcast(places), "length")
