@@ -9,6 +9,7 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
+from strata.llm import packing
 from strata.llm.packing import pack, plan_sequences
 from strata.llm.sharding import shard_rows
 from strata.llm.token_counts import count_tokens
@@ -63,7 +64,10 @@ def test_counts_are_exact_and_encoded_once(spark, docs, definition, plain, tmp_p
     assert count_tokens(docs.limit(0), definition).count() == 0
 
 
-def test_every_token_is_packed_once(docs, definition, plain):
+@pytest.mark.parametrize("cell_pieces", [packing.CELL_PIECES, 1])
+def test_every_token_is_packed_once(docs, definition, plain, monkeypatch, cell_pieces):
+    monkeypatch.setattr(packing, "CELL_PIECES", cell_pieces)
+    monkeypatch.setattr(packing, "GROUP_CELLS", min(cell_pieces, packing.GROUP_CELLS))
     texts = {r.doc_id: r.text for r in docs.collect()}
     rows = pack(docs, definition, 64).collect()
     ids = {k: np.array([*plain(t), 0], "<u4") for k, t in texts.items()}
