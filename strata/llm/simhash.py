@@ -78,8 +78,9 @@ def _links(nodes: DataFrame, max_bits: int) -> DataFrame:
     """All pairs of fingerprints that differ in at most ``max_bits``, as (big, small); a pair may come more than once."""
     listed = nodes.select("print", segment_counts("print").alias("counts")).select(
         "print", F.explode(_grid_points(F.col("counts"))).alias("point"))
-    # Compared inside the join, which can split crowded points since both sides are dealt out by it alone.
-    big, small = listed.withColumnRenamed("print", "big"), listed.withColumnRenamed("print", "small")
+    # Compared inside the join, which can split crowded points since both sides are dealt out by it alone.  A merge join:
+    # the planner measures the points by the far smaller file of fingerprints, and would send them all through the driver.
+    big, small = listed.withColumnRenamed("print", "big"), listed.withColumnRenamed("print", "small").hint("merge")
     near = F.bit_count(F.col("big").bitwiseXOR(F.col("small"))) <= max_bits
     return big.alias("b").join(small.alias("s"), (F.col("b.point") == F.col("s.point")) & (F.col("big") > F.col("small")) & near).select(
         "big", "small")

@@ -19,7 +19,8 @@ def components(edges: DataFrame) -> DataFrame:
     every node points at the smallest of its component: first the larger
     neighbours of each node move to its smallest neighbour, then the smaller
     ones do.  Edges stay as many as they were, and rounds grow with the
-    logarithm of the longest path.  No step gathers the neighbours of a node.
+    logarithm of the longest path.  No step gathers the neighbours of a node, and
+    merge joins keep the edges off the driver.
     """
     edges = stored(edges.distinct(), "components")
     before, now = None, _state(edges)
@@ -27,10 +28,10 @@ def components(edges: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("small").alias("big"), F.col("big").alias("small")))
         lowest = both.groupBy(F.col("big").alias("at")).agg(F.min("small").alias("low"))
         lowest = lowest.select("at", F.least("at", "low").alias("low"))
-        up = edges.join(lowest, edges["small"] == lowest["at"]).select("big", F.col("low").alias("small")).distinct()
+        up = edges.join(lowest.hint("merge"), edges["small"] == lowest["at"]).select("big", F.col("low").alias("small")).distinct()
         up = stored(up, "components")
         low = up.groupBy(F.col("big").alias("at")).agg(F.min("small").alias("low"))
-        down = up.join(low, up["big"] == low["at"]).where("small != low").select(F.col("small").alias("big"), "low")
+        down = up.join(low.hint("merge"), up["big"] == low["at"]).where("small != low").select(F.col("small").alias("big"), "low")
         edges = stored(
             down.unionByName(low.withColumnRenamed("at", "big")).withColumnRenamed("low", "small").distinct(), "components")
         before, now = now, _state(edges)

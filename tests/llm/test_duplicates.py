@@ -14,6 +14,7 @@ from strata.llm.decontamination import WindowAutomaton, benchmark_hits, decontam
 from strata.llm.simhash import _links, near_duplicates, without_near_duplicates
 from strata.llm.substrings import without_repeats
 from strata.operators.components import components
+from strata.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 DOCS = "doc_id long, text string, component string, path int"
@@ -24,6 +25,10 @@ def made_up_words(seed, n):
     return ["".join(pick.choice("abcdefgh") for _ in range(pick.randint(2, 6))) for _ in range(n)]
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture(scope="module")
 def texts():
     """Made up: copies, near copies, shared passages within and between texts, and texts without words."""
@@ -50,6 +55,14 @@ def test_components_of_a_long_path(spark):
     assert found == {n: 0 for n in range(1, 60)} | {101: 100, 102: 100}
 
 
+def test_components_send_no_edges_through_the_driver(spark, monkeypatch):
+    """Sides that look small on disk must not be broadcast."""
+    plans = []
+    monkeypatch.setattr("strata.operators.components.stored", lambda df, purpose: plans.append(plan_of(df)) or stored(df, purpose))
+    assert components(spark.createDataFrame([(3, 2), (2, 1)], "big long, small long")).count() == 2
+    assert any("SortMergeJoin" in p for p in plans) and not any("BroadcastHashJoin" in p for p in plans)
+
+
 def test_near_duplicates_match_brute_force(docs, texts):
     prints = {}
     for i, text in texts.items():
@@ -70,6 +83,12 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_points_of_fingerprints_stay_off_the_driver(spark):
+    """A small file of fingerprints has many times its size in points, which the planner cannot know."""
+    plan = plan_of(_links(stored(spark.range(100).select(F.col("id").alias("print")), "test-prints"), 2))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_links_of_fingerprints_match_all_pairs(spark):
     pick = random.Random(5)
     prints = {0, -1, 1 << 62, -(1 << 63), (1 << 63) - 1}
