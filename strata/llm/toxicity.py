@@ -200,25 +200,32 @@ def _train_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"ordinary": [m.ordinary], "toxic": [m.toxic], "lead": [m.lead], "weights": [list(m.weights)]})
 
 
+def _first_of_each_kind(rows: DataFrame) -> DataFrame:
+    """The first rows of either kind, of those with doc_id and toxic, with their ``rank`` by a hash of the ids."""
+    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    most = F.when(F.col("toxic") == 1, TOXIC_ROWS).otherwise(ORDINARY_ROWS)
+    return rows.withColumn("rank", rank).where(
+        (F.col("rank") <= max(TOXIC_ROWS, ORDINARY_ROWS)) & (F.col("rank") <= most))
+
+
+def documents_to_learn_from(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, toxic, rank) of a bounded number of labelled documents, picked by a hash of their ids."""
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)").distinct()
+    rows = docs.select("doc_id", "text").where(
+        F.col("text").isNotNull() & (F.octet_length("text") <= LEARNED_BYTES))
+    # Ids are ranked without texts, since every task passes on as many rows as are picked in the end.
+    ids = _first_of_each_kind(rows.select("doc_id").join(known, "doc_id")).select("doc_id", "toxic").distinct()
+    return _first_of_each_kind(rows.join(F.broadcast(ids), "doc_id")).select("text", "toxic", "rank")
+
+
 def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """A model from the labelled documents, or None with fewer than four of either kind.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1; others
-    are left out).  A bounded number of documents is learned from, picked by a
-    hash of their ids.
+    are left out).
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)").distinct()
-    rows = docs.select("doc_id", "text").where(
-        F.col("text").isNotNull() & (F.octet_length("text") <= LEARNED_BYTES))
-    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    most = F.when(F.col("toxic") == 1, TOXIC_ROWS).otherwise(ORDINARY_ROWS)
-    picked = (
-        rows.join(known, "doc_id").withColumn("rank", rank)
-        .where((F.col("rank") <= max(TOXIC_ROWS, ORDINARY_ROWS)) & (F.col("rank") <= most))
-        .select("text", "toxic", "rank")
-    )
     # One task trains on the bounded sample.
-    found = picked.coalesce(1).mapInPandas(_train_task, MODEL_SCHEMA).collect()
+    found = documents_to_learn_from(docs, labels).coalesce(1).mapInPandas(_train_task, MODEL_SCHEMA).collect()
     return ToxicityModel(*map(bytes, found[0][:3]), tuple(found[0].weights)) if found else None
 
 

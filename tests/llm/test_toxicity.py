@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm.toxicity import BLOCK_CHARS, CUTOFF, Scorer, learn, toxicity, train, windows
+from strata.llm import toxicity as module
+from strata.llm.toxicity import BLOCK_CHARS, CUTOFF, Scorer, documents_to_learn_from, learn, toxicity, train, windows
 
 # Made-up insults, in made-up prose.
 INSULTS = ["blorgface", "snivelwort", "grubbletoad", "muckwanker"]
@@ -43,6 +44,26 @@ def test_documents_with_odd_rows(spark, texts):
     assert docs.select(toxicity(None, F.col("text")).alias("s")).distinct().first().s == 0
 
 
+def test_only_picked_texts_are_shuffled(spark, monkeypatch, capsys):
+    monkeypatch.setattr(module, "ORDINARY_ROWS", 7)
+    monkeypatch.setattr(module, "TOXIC_ROWS", 3)
+    docs = spark.range(200).selectExpr("id as doc_id", "concat('made up ', id) as text")
+    labels = spark.range(200).selectExpr("id as doc_id", "cast(id % 4 = 0 as int) as toxic")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        picked = documents_to_learn_from(docs, labels)
+        picked.explain("formatted")
+        found = picked.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    nodes = [n for n in capsys.readouterr().out.split("\n\n") if ") Exchange" in n and "hashpartitioning(doc_id" in n]
+    assert nodes and not any("text#" in n for n in nodes)
+    by_hash = docs.join(labels, "doc_id").orderBy(F.xxhash64("doc_id")).collect()
+    for toxic, n in ((0, 7), (1, 3)):
+        first = [r.text for r in by_hash if r.toxic == toxic][:n]
+        assert [r.text for r in sorted(found, key=lambda r: r["rank"]) if r.toxic == toxic] == first
+
+
 def test_blocks_keep_every_word_whole():
     text = "words and more " * (BLOCK_CHARS // 10)
     assert [w for block in windows(text) for w in block] == text.split()
