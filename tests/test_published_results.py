@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import types as T
 
 from strata.plans.analytics import late_orders_of
-from strata.plans.incremental import export_by_year
+from strata.plans.incremental import OPEN_FILES_SETTING, export_by_year
 from strata.plans.mining import monthly_category_series
 from strata.plans.quality import sales_rules
 from strata.sources.csv import read_extract, validate_lines
@@ -62,3 +62,17 @@ def test_calendar_of_a_category_that_stopped_selling(spark):
     series = monthly_category_series(spark.createDataFrame(rows, "category string, order_date date, sales int"))
     assert sorted((r.category, r.month.month, r.revenue) for r in series.collect()) == [
         ("new", 3, 9), ("old", 1, 7), ("old", 2, 0), ("old", 3, 0)]
+
+
+def test_export_writes_years_without_sorting_them(spark):
+    wh = Warehouse.for_session(spark)
+    before = spark.conf.get(OPEN_FILES_SETTING)
+    # More years than a task keeps open.
+    rows = spark.range(400).selectExpr("id as sales", "make_date(cast(1990 + id % 40 as int), 1, 1) as order_date")
+    exported = export_by_year(wh, rows, "export_of_many_years")
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    written = [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p and "export_of_many_years" in p]
+    assert written and not any("Sort" in p for p in written)
+    assert spark.conf.get(OPEN_FILES_SETTING) == before
+    assert {(r.order_year, r["count"]) for r in exported.groupBy("order_year").count().collect()} == {(1990 + k, 10) for k in range(40)}
