@@ -2,22 +2,43 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Records of more rows than this are spread over several tasks.
+RECORD_ROWS = 1_000_000
+# The other records are dealt out whole, with about so many rows to a task.
+TASK_ROWS = 250_000
 # Stands for the whole row where the other places stand for single columns.
 ROW = -1
 
 
 def _differences(table: str, older: DataFrame, newer: DataFrame) -> DataFrame:
     columns = newer.columns
-    counted = older.select(*columns, F.lit(1).alias("_before"), F.lit(0).alias("_after")).unionAll(
-        newer.select(*columns, F.lit(0).alias("_before"), F.lit(1).alias("_after")))
+    key = F.col(columns[0]).cast("string").alias("_key")
+    counted = older.select(key, *columns, F.lit(1).alias("_before"), F.lit(0).alias("_after")).unionAll(
+        newer.select(key, *columns, F.lit(0).alias("_before"), F.lit(1).alias("_after")))
+    sizes = counted.groupBy("_key").count().agg(
+        F.sum("count"), F.collect_list(F.when(F.col("count") > RECORD_ROWS, F.struct("_key"))))
+    total, large = sizes.first()
+    tasks = math.ceil((total or 1) / TASK_ROWS)
+    if not large:
+        return _changes(table, columns, counted.repartition(tasks, "_key"))
+    # There are few large records, since each holds very many rows.
+    listed = F.broadcast(counted.sparkSession.createDataFrame([tuple(r) for r in large], "_large string"))
+    is_large = F.col("_key").eqNullSafe(F.col("_large"))
+    return _changes(table, columns, counted.join(listed, is_large, "left_anti").repartition(tasks, "_key")).unionAll(
+        _changes(table, columns, counted.join(listed, is_large, "left_semi")))
+
+
+def _changes(table: str, columns: list[str], counted: DataFrame) -> DataFrame:
+    """Records that differ; rows dealt by ``_key`` are not shuffled again."""
     # Equal rows meet in one, with how often either delivery has them.
-    rows = counted.groupBy(F.col(columns[0]).cast("string").alias("_key"), *columns).agg(
+    rows = counted.groupBy("_key", *columns).agg(
         F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
     # Only rows that differ are taken apart into values: the others add as much to both sides.
     value = lambda at, text: F.struct(F.lit(at).alias("at"), text.cast("string").alias("value"))

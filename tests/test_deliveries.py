@@ -1,5 +1,6 @@
 """Comparison of two deliveries on hand-written rows."""
 
+from strata.plans import deliveries
 from strata.plans.deliveries import compare_deliveries
 
 LAYOUT = "k string, a int, b string"
@@ -19,3 +20,15 @@ def test_records_compare_as_sets_of_rows(spark):
     assert {r.table_name for r in found} == {"t"} and len(found) == 7
     none = table([])
     assert compare_deliveries({"t": none}, {"t": none}).count() == 0
+
+
+def test_rows_are_shuffled_once_and_large_records_spread(spark, monkeypatch):
+    older = spark.range(300).selectExpr("if(id < 200, null, cast(id as string)) as k", "cast(id as int) as a", "'x' as b")
+    newer = older.selectExpr("k", "a", "if(a % 10 = 0, 'y', b) as b")
+    compared = compare_deliveries({"t": older}, {"t": newer})
+    assert compared._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    expected = {(None, 200, ("b",))} | {(str(k), 1, ("b",)) for k in range(200, 300, 10)}
+    seen = lambda df: {(r.record_key, r.rows_after, tuple(r.changed_columns)) for r in df.collect()}
+    assert seen(compared) == expected
+    monkeypatch.setattr(deliveries, "RECORD_ROWS", 50)
+    assert seen(compare_deliveries({"t": older}, {"t": newer})) == expected
