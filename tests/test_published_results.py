@@ -64,8 +64,8 @@ def test_calendar_of_a_category_that_stopped_selling(spark):
         ("new", 3, 9), ("old", 1, 7), ("old", 2, 0), ("old", 3, 0)]
 
 
-def test_export_writes_years_without_sorting_them(spark):
-    wh = Warehouse.for_session(spark)
+def test_export_writes_years_without_sorting_them(spark, tmp_path):
+    wh = Warehouse.for_session(spark, str(tmp_path))
     before = spark.conf.get(OPEN_FILES_SETTING)
     # More years than a task keeps open.
     rows = spark.range(400).selectExpr("id as sales", "make_date(cast(1990 + id % 40 as int), 1, 1) as order_date")
