@@ -127,3 +127,19 @@ def test_orders_are_reported_once_their_days_have_passed(spark):
     finish_unshipped_orders(spark, *paths)
     found = [r.order_number for r in spark.read.schema(ORDERS).parquet(paths[2]).collect()]
     assert sorted(found) == ["before", "never", "too late", "waiting"]
+
+
+def test_orders_given_out_at_the_end_are_taken_back_when_events_follow(spark):
+    run = new_run_dir(spark, "test-unshipped-again")
+    paths = [f"{run}/{name}" for name in ("orders", "shipments", "late", "checkpoint")]
+    arriving = [
+        ([("ships later", d(0)), ("never", d(0))], [("other", d(2))], ["never", "ships later"]),
+        # Shipments run ahead and repeat; the latest order still waits for them.
+        ([("ahead", d(1))], [("ships later", d(3)), ("ahead", d(5)), ("ahead", d(5)), ("next", d(30))], ["never"]),
+        ([("next", d(29)), ("last", d(31))], [], ["last", "never"]),
+    ]
+    for placed, shipped, late in arriving:
+        for rows, schema, path in (([(n, 1, day, None) for n, day in placed], ORDERS, paths[0]), (shipped, SHIPMENTS, paths[1])):
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+        finish_unshipped_orders(spark, *paths)
+        assert sorted(r.order_number for r in spark.read.schema(ORDERS).parquet(paths[2]).collect()) == late
