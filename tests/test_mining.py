@@ -99,3 +99,17 @@ def test_forecast_trend_equals_least_squares(spark, sf001):
             want = max(0.0, intercept + slope * tf + season.get(f.forecast_month.month, 0.0))
             assert f.forecast_revenue == pytest.approx(want, rel=1e-6, abs=1e-3)
     assert os.path.basename(sf001) == "sf0.01"
+
+
+def test_products_of_a_basket_are_paired_without_a_join_with_themselves(spark, monkeypatch):
+    monkeypatch.setattr(basket, "BLOCK_PRODUCTS", 5)
+    baskets = {"large": set(range(33)), "small": {1, 2, 40}, "single": {3}, "other": {2, 40}}
+    rows = spark.createDataFrame([(o, f"P{i:02d}") for o, items in baskets.items() for i in items], "order_number string, item string")
+    exact = {}
+    for items in baskets.values():
+        for a, b in itertools.combinations(sorted(items), 2):
+            exact[f"P{a:02d}", f"P{b:02d}"] = exact.get((f"P{a:02d}", f"P{b:02d}"), 0) + 1
+    for least in (1, 2):
+        pairs = basket.pair_counts(rows, least)
+        assert {(r.product_a, r.product_b): r.order_count for r in pairs.collect()} == {p: n for p, n in exact.items() if n >= least}
+        assert "Join Inner" not in pairs._jdf.queryExecution().optimizedPlan().toString()
