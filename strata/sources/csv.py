@@ -7,6 +7,8 @@ doubled quote inside a quoted field.  Outer spaces and tabs are data.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,7 +128,8 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text files under ``path`` with its file and 1-based line number.
 
     Lines are numbered per file split in parallel; a small table with one row
-    per split supplies the lines of the earlier splits of the same file.
+    per split supplies the lines of the earlier splits of the same file.  It is
+    sent to all tasks, so that the lines stay where they are read.
     """
     lines = spark.read.text(path).select(
         F.col("value").alias("line"),
@@ -137,7 +140,7 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = lines.groupBy("file", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
     splits = splits.withColumn("_offset", F.coalesce(before, F.lit(0)))
-    numbered = lines.join(splits.select("file", "_block", "_first", "_offset"), ["file", "_block"])
+    numbered = lines.join(F.broadcast(splits.select("file", "_block", "_first", "_offset")), ["file", "_block"])
     return numbered.select(
         "file", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("line_number"), "line"
     )
@@ -146,19 +149,24 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
 def validate_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Every data line of an extract with ``reason`` (NULL when the line is good)."""
     schema, widths = RAW[table], RAW_WIDTHS[table]
-    numbered = number_lines(spark, path).filter(F.col("line_number") > 1)
     ddl = ", ".join(f"`{f.name}` string" for f in schema.fields)
-    parsed = numbered.withColumn("_f", F.from_csv(F.col("line"), ddl, {"quote": '"', "escape": '"', "nullValue": _NULL_MARK}))
+    parsed = F.from_csv(F.col("line"), ddl, {"quote": '"', "escape": '"', "nullValue": _NULL_MARK})
     n = len(schema.fields)
     count = _field_count(F.col("line"))
-    checks = [F.when(count != n, F.concat(F.lit(f"expected {n} fields, found "), count.cast("string")))]
-    for f in schema.fields:
-        text = F.col(f"_f.{f.name}")
-        checks.append(F.when(text.isNotNull() & _typed(text, f).isNull(), F.lit(f"not a {f.dataType.simpleString()} in {f.name}")))
-        if f.name in widths:
-            checks.append(F.when(F.char_length(text) > widths[f.name], F.lit(f"longer than {widths[f.name]} characters in {f.name}")))
-    reason = F.coalesce(*checks)
-    return parsed.select("file", "line_number", "line", reason.alias("reason"))
+
+    def first_fault(fields: Column) -> Column:
+        checks = []
+        for f in schema.fields:
+            text = fields[f.name]
+            checks.append(F.when(text.isNotNull() & _typed(text, f).isNull(), F.lit(f"not a {f.dataType.simpleString()} in {f.name}")))
+            if f.name in widths:
+                checks.append(F.when(F.char_length(text) > widths[f.name], F.lit(f"longer than {widths[f.name]} characters in {f.name}")))
+        return F.coalesce(*checks)
+
+    # As the one element of an array, a line is parsed once for all checks, also where a filter asks for the reason.
+    reason = F.when(count != n, F.concat(F.lit(f"expected {n} fields, found "), count.cast("string"))).otherwise(
+        F.transform(F.array(parsed), first_fault)[0])
+    return number_lines(spark, path).filter(F.col("line_number") > 1).select("file", "line_number", "line", reason.alias("reason"))
 
 
 def validate_extracts(spark: SparkSession, extracts: dict[str, str], quarantine_dir: str) -> DataFrame:
@@ -166,16 +174,17 @@ def validate_extracts(spark: SparkSession, extracts: dict[str, str], quarantine_
 
     Rejected lines (table, file, line number, reason, text) are written to
     ``quarantine_dir``; the result has one row per table with the number of
-    data lines read, good and bad.
+    data lines read, good and bad.  Lines are checked once: the bad ones are
+    counted where they were written.
     """
-    checked = None
-    for table, path in extracts.items():
-        part = validate_lines(spark, path, table).withColumn("table_name", F.lit(table))
-        checked = part if checked is None else checked.unionByName(part)
-    staged = checked.select("table_name", "file", "line_number", "line", "reason")
-    staged.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_dir)
-    return checked.groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(F.col("reason").isNull()).alias("good_lines"),
-        F.count_if(F.col("reason").isNotNull()).alias("bad_lines"),
-    )
+    named = lambda part, table: part.withColumn("table_name", F.lit(table))
+    checked = reduce(DataFrame.unionByName, [named(validate_lines(spark, path, table), table) for table, path in extracts.items()])
+    # Files are listed here, before the folder of rejected lines is written.
+    lines = reduce(DataFrame.unionByName, [
+        named(number_lines(spark, path).filter(F.col("line_number") > 1), table) for table, path in extracts.items()])
+    rejected = checked.select("table_name", "file", "line_number", "line", "reason").filter(F.col("reason").isNotNull())
+    rejected.write.mode("errorifexists").parquet(quarantine_dir)
+    bad = spark.read.schema(rejected.schema).parquet(quarantine_dir).groupBy("table_name").agg(F.count(F.lit(1)).alias("_bad"))
+    bad_lines = F.coalesce("_bad", F.lit(0))
+    return lines.groupBy("table_name").agg(F.count(F.lit(1)).alias("lines_read")).join(bad, "table_name", "left").select(
+        "table_name", "lines_read", (F.col("lines_read") - bad_lines).alias("good_lines"), bad_lines.alias("bad_lines"))

@@ -62,3 +62,13 @@ def test_reports_scan_the_sales_once(spark, sf001):
     ]:
         scans = [line for line in plan_of(df).splitlines() if "FileScan parquet" in line and "sls_order_dt" in line]
         assert len(scans) == 1
+
+
+def test_a_filter_on_the_reason_parses_each_line_once(spark, tmp_path):
+    from strata.sources.csv import validate_lines
+
+    (tmp_path / "sales.csv").write_text("header\n")
+    lines = validate_lines(spark, str(tmp_path), "crm_sales_details").filter("reason is not null")
+    lines.count()
+    filters = [line for line in plan_of(lines).split("== Initial Plan ==")[0].splitlines() if "from_csv(" in line and "Filter" in line]
+    assert filters and all(line.count("from_csv(") == 1 for line in filters)
