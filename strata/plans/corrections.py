@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.joins import rows_without
 from strata.plans.silver import clean_sales
 from strata.session import cut_lineage
 from strata.sources.layers import Warehouse
@@ -33,6 +34,6 @@ def apply_corrections(wh: Warehouse, orders: DataFrame, lines: DataFrame, batch:
     named = orders.select("sls_ord_num").filter(F.col("sls_ord_num").isNotNull()).distinct()
     decided = cut_lineage(named.join(newer, "sls_ord_num", "left_anti"))
     decided.select("sls_ord_num", F.lit(batch).cast("bigint").alias("batch")).write.mode("append").parquet(ledger)
-    untouched = wh.table("silver", SALES).join(decided, "sls_ord_num", "left_anti")
+    untouched = rows_without(wh.table("silver", SALES), decided, "sls_ord_num")
     corrected = clean_sales(lines.join(decided, "sls_ord_num", "left_semi"))
     wh.full_refresh(untouched.unionByName(corrected), "silver", SALES)

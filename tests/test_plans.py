@@ -72,3 +72,22 @@ def test_a_filter_on_the_reason_parses_each_line_once(spark, tmp_path):
     lines.count()
     filters = [line for line in plan_of(lines).split("== Initial Plan ==")[0].splitlines() if "from_csv(" in line and "Filter" in line]
     assert filters and all(line.count("from_csv(") == 1 for line in filters)
+
+
+def test_only_lines_of_named_orders_are_dealt_out(spark):
+    from strata.operators.joins import rows_without
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        keys = spark.range(0, 20_000, 100).selectExpr("concat('SO', id) as order_number")
+        lines = spark.range(20_000).selectExpr("if(id % 50 = 1, null, concat('SO', id)) as order_number", "id")
+        rest = rows_without(lines, keys, "order_number")
+        found = [r.id for r in rest.collect()]
+        plan = rest._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(found) == [i for i in range(20_000) if i % 100]
+    # No exchange lies between the unmarked rows and the result.
+    stages = plan.toString().split("== Initial Plan ==")[0]
+    first = stages[stages.index("Union"):].split("SortMergeJoin")[0]
+    assert "BroadcastHashJoin" in first and "hashpartitioning(order_number" not in first
