@@ -40,6 +40,8 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+COMPRESSED_ROWS = 1_000_000
+
 
 def _text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
@@ -112,10 +114,14 @@ def read_raw_extract(spark: SparkSession, path: str, table: str, *, multi_line:
     return read_extract(spark, path, RAW[table], RAW_WIDTHS[table], multi_line=multi_line)
 
 
-def write_extract(df: DataFrame, path: str, *, files: int | None = None) -> None:
-    """Write ``df`` as a CSV extract that ``read_extract`` reads back unchanged."""
+def write_extract(df: DataFrame, path: str, *, files: int | None = None, compress: bool = False) -> None:
+    """Write ``df`` as a CSV extract that ``read_extract`` reads back unchanged.
+
+    Compressed files can't be split between tasks, so they hold at most ``COMPRESSED_ROWS``.
+    """
     out = df.repartition(files) if files else df
-    out.write.options(**WRITE_OPTIONS).mode("errorifexists").csv(path)
+    options = WRITE_OPTIONS | ({"compression": "gzip", "maxRecordsPerFile": str(COMPRESSED_ROWS)} if compress else {})
+    out.write.options(**options).mode("errorifexists").csv(path)
 
 
 def _field_count(line: Column) -> Column:

@@ -163,6 +163,18 @@ def test_validate_reports_and_quarantines_bad_lines(spark, sf0001):
     assert all(os.path.basename(r.file).endswith(".txt") for r in rejected)
 
 
+def test_compressed_extracts_are_small_and_read_back_unchanged(spark, sf0001):
+    run = new_run_dir(spark, "test-compressed")
+    rows = read_raw(spark, sf0001, "crm_sales_details")
+    size = {}
+    for compress in (False, True):
+        csv.write_extract(rows, f"{run}/{compress}", compress=compress)
+        back = csv.read_raw_extract(spark, f"{run}/{compress}", "crm_sales_details")
+        assert rows.exceptAll(back).isEmpty() and back.exceptAll(rows).isEmpty()
+        size[compress] = spark.read.format("binaryFile").load(f"{run}/{compress}").agg(F.sum("length")).first()[0]
+    assert size[True] < size[False] / 2
+
+
 def test_line_numbers_hold_across_file_splits(spark):
     # Invented lines; small split size forces several splits per file.
     run = new_run_dir(spark, "test-lines")
